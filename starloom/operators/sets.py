@@ -1,0 +1,20 @@
+"""Set operations over whole rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def except_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Distinct rows of ``left`` not in ``right``; NULL equals NULL."""
+    return left.subtract(right)
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate frames by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
