@@ -290,7 +290,7 @@ def build_arrivals_mart(spark: SparkSession, source: str, target: str) -> dict[s
         "temperatures": dim_temperatures(read_table(spark, source, "city_temperatures")),
     }
     for name in MART_TABLES:
-        tables[name].write.mode("overwrite").parquet(f"{target}/{name}")
+        tables[name].write.mode("errorifexists").parquet(f"{target}/{name}")
     written = {name: spark.read.parquet(f"{target}/{name}") for name in MART_TABLES}
     keys = {"countries": "code", "travel_modes": "code", "visa": "code", "states": "state_code", "ports": "port_code"}
     gate(union_checks([check_primary_key(written[t], t, [k]) for t, k in keys.items()]))
@@ -302,7 +302,7 @@ def build_arrivals_mart(spark: SparkSession, source: str, target: str) -> dict[s
         check_foreign_key(fact, written["states"], "i94addr", "state_code", "fact_arrivals.i94addr"),
         check_foreign_key(fact, written["ports"], "i94port", "port_code", "fact_arrivals.i94port"),
     ])
-    report.write.mode("overwrite").parquet(f"{target}/fact_code_report")
+    report.write.mode("errorifexists").parquet(f"{target}/fact_code_report")
     written["fact_code_report"] = spark.read.parquet(f"{target}/fact_code_report")
     return written
 

@@ -106,6 +106,12 @@ def dim_users(play_rows: DataFrame) -> DataFrame:
     )
 
 
+DIM_USERS_SQL = f"""WITH {EVENTS_CTE},
+u AS (SELECT TRY_CAST(userId AS INTEGER) AS user_id, * FROM p WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL)
+SELECT user_id, arg_max(firstName, (ts, itemInSession)) AS first_name, arg_max(lastName, (ts, itemInSession)) AS last_name,
+       arg_max(gender, (ts, itemInSession)) AS gender, arg_max(level, (ts, itemInSession)) AS level FROM u GROUP BY user_id"""
+
+
 def dim_time(play_rows: DataFrame) -> DataFrame:
     """One row per distinct play start time (UTC, whole seconds) with its
     calendar parts; weekday 1 is Sunday."""

@@ -238,7 +238,7 @@ def build_rental_star(spark: SparkSession, source: str, target: str) -> dict[str
     return the written tables."""
     star = rental_star(*_t(spark, source, "lineitem", "orders", "customer", "part", "supplier", "nation", "region"))
     for name in STAR_TABLES:
-        star[name].write.mode("overwrite").parquet(f"{target}/{name}")
+        star[name].write.mode("errorifexists").parquet(f"{target}/{name}")
     written = {name: spark.read.parquet(f"{target}/{name}") for name in STAR_TABLES}
     gate(star_checks(written))
     return written

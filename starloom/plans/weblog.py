@@ -33,13 +33,13 @@ def ingest_access_log(lines: DataFrame, target: str) -> dict:
     spark = lines.sparkSession
     parsed = parse_access_log(lines).withColumn(
         "status", F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("invalid")))
-    parsed.drop("is_valid").write.mode("overwrite").partitionBy("status").parquet(f"{target}/parsed")
+    parsed.drop("is_valid").write.mode("errorifexists").partitionBy("status").parquet(f"{target}/parsed")
     staged = spark.read.parquet(f"{target}/parsed").withColumn("is_valid", F.col("status") == "valid")
-    staged.where("is_valid").select(*ACCESS_LOG_COLUMNS).write.mode("overwrite").parquet(f"{target}/requests")
-    staged.where(~F.col("is_valid")).select(F.col("line").alias("value")).write.mode("overwrite").parquet(
+    staged.where("is_valid").select(*ACCESS_LOG_COLUMNS).write.mode("errorifexists").parquet(f"{target}/requests")
+    staged.where(~F.col("is_valid")).select(F.col("line").alias("value")).write.mode("errorifexists").parquet(
         f"{target}/quarantine")
     counts = staged.groupBy("is_valid").agg(F.count(F.lit(1)).alias("lines"))
-    counts.write.mode("overwrite").parquet(f"{target}/counts")
+    counts.write.mode("errorifexists").parquet(f"{target}/counts")
     return {"requests": spark.read.parquet(f"{target}/requests"),
             "quarantine": spark.read.parquet(f"{target}/quarantine"),
             "counts": spark.read.parquet(f"{target}/counts")}

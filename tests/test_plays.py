@@ -29,11 +29,49 @@ CASES = [
     (P.run_dim_songs, P.DIM_SONGS_SQL),
     (P.run_dim_artists, P.DIM_ARTISTS_SQL),
     (P.run_dim_time, P.DIM_TIME_SQL),
+    (P.run_dim_users, P.DIM_USERS_SQL),
 ]
 
 
 @pytest.mark.parametrize("run,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_matches_sql(spark, request, which, run, sql):
+    if which == "odd" and run is P.run_dim_users:
+        pytest.skip("the odd tables hold plays tied on (ts, itemInSession) with different names; any may win")
     source = request.getfixturevalue(which)
     assert_same(run(spark, source), sql, source)
+
+
+def test_catalog_normalize_round_trip(spark, sf01):
+    from starloom.plans.normalize import ARTIST_COLUMNS, normalize_catalog
+    from starloom.session import new_run_dir
+    catalog = P.load_catalog(spark, sf01)
+    out = normalize_catalog(catalog, new_run_dir(spark, "t_norm"))
+    artists = out["artists"]
+    assert artists.select("artist_key").distinct().count() == artists.count() == \
+        catalog.select(*ARTIST_COLUMNS).distinct().count()
+    cond = out["songs"].artist_key == artists.artist_key
+    back = out["songs"].join(artists, cond).select("song_id", "title", "year", "duration", *ARTIST_COLUMNS)
+    expected = catalog.select("song_id", "title", "year", "duration", *ARTIST_COLUMNS).distinct()
+    assert back.count() == expected.count()
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
+
+
+def test_approximate_reports_within_bounds(spark, sf01):
+    import duckdb
+    approx = {r.play_date: r.listeners for r in P.run_distinct_listeners_approx(spark, sf01).collect()}
+    exact = dict(duckdb.sql(
+        f"""SELECT CAST(epoch_ms(ts) AS DATE), count(DISTINCT userId) FROM (SELECT DISTINCT * EXCLUDE (file_date)
+            FROM '{sf01}/play_log.parquet') WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> '' GROUP BY 1"""
+    ).fetchall())
+    assert set(approx) == set(exact)
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
+    lengths = sorted(r[0] for r in duckdb.sql(
+        f"""SELECT length FROM (SELECT DISTINCT * EXCLUDE (file_date) FROM '{sf01}/play_log.parquet')
+            WHERE page = 'NextSong' AND length IS NOT NULL""").fetchall())
+    n = len(lengths)
+    import math
+    for r in P.run_play_length_quantiles(spark, sf01).collect():
+        target = math.ceil(r.p * n)
+        ranks = [i + 1 for i, v in enumerate(lengths) if v == r.value]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
