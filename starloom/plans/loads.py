@@ -44,10 +44,14 @@ def build_play_lake(spark: SparkSession, log: DataFrame, catalog: DataFrame, tar
     try:
         # Songs are partitioned by year and artist, so there are many small
         # folders; hashing rows on those columns first makes one task write
-        # each folder, one file per folder instead of one per task.  Plays,
-        # with only a few month folders, are not repartitioned that way (a
-        # month would land in one task).
-        songs = P.dim_songs(catalog).repartition("year", "artist_id")
+        # each folder, one file per folder instead of one per task.  The
+        # partition count is given explicitly: adaptive execution would
+        # otherwise merge the (small) shuffle output into a few tasks and
+        # write thousands of folders one after another.  Plays, with only a
+        # few month folders, are not repartitioned that way (a month would
+        # land in one task).
+        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        songs = P.dim_songs(catalog).repartition(writers, "year", "artist_id")
         write_parquet(songs, f"{target}/songs", ["year", "artist_id"])
         write_parquet(P.dim_artists(catalog), f"{target}/artists")
         write_parquet(P.dim_users(play_rows), f"{target}/users")
