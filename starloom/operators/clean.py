@@ -103,3 +103,11 @@ def contains_ci(df: DataFrame, column: str, needle: str) -> DataFrame:
 def filter_rows(df: DataFrame, condition: Column | str) -> DataFrame:
     """Rows meeting a condition, given as a Column or SQL text."""
     return df.where(condition)
+
+
+def stamp_load_dates(df: DataFrame, as_of: str | None = None, start: str = "start_date",
+                     end: str = "end_date") -> DataFrame:
+    """Set both validity columns to the load date (``as_of`` as ``yyyy-MM-dd``,
+    today by default).  No history is kept: a reload restamps every row."""
+    day = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    return df.withColumns({start: day, end: day})
