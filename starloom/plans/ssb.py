@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.layout import write_layout
+from starloom.session import new_run_dir
 from starloom.sources.tables import read_table
 
 
@@ -110,14 +112,33 @@ WHERE cn.n_name IN ('NATION_1', 'NATION_5') AND sn.n_name IN ('NATION_1', 'NATIO
 GROUP BY 1, 2, 3 ORDER BY year, revenue DESC"""
 
 
+def revenue_per_day_by_part(lo: DataFrame, part: DataFrame) -> DataFrame:
+    """Price times discount per order date over line orders joined to their part."""
+    joined = lo.join(part.select("p_partkey"), F.col("partkey") == F.col("p_partkey"))
+    return (joined.groupBy("orderdate").agg(F.sum(F.col("price") * F.col("discount")).cast("bigint").alias("revenue"))
+            .orderBy("orderdate"))
+
+
 def ssb_colocated(lineitem: DataFrame, orders: DataFrame, part: DataFrame) -> DataFrame:
-    """Price times discount per order date over lines joined to their part.
+    """``revenue_per_day_by_part`` over the plain tables: both joins shuffle
+    (or broadcast, when Spark's size check allows)."""
+    return revenue_per_day_by_part(lineorder(lineitem, orders), part)
 
-    Over tables bucketed on the join keys (see ``layout.write_layout``) the
-    joins run without an exchange on either side."""
-    lo = lineorder(lineitem, orders).join(part.select("p_partkey"), F.col("partkey") == F.col("p_partkey"))
-    return (lo.groupBy("orderdate").agg(F.sum(F.col("price") * F.col("discount")).cast("bigint").alias("revenue"))
-            .orderBy("orderdate"))
+
+def colocated_layout(lineitem: DataFrame, orders: DataFrame, part: DataFrame, target: str,
+                     buckets: int | None = None) -> dict[str, DataFrame]:
+    """Write the line orders and the part keys bucketed on the part key (same
+    bucket count), the line orders sorted by order date within each bucket.
+
+    Joining the two bucketed tables on the part key then needs no exchange on
+    either side: each task reads one bucket of both.  The layout is written
+    once and serves every later query that joins on the part key.
+    """
+    lo = write_layout(lineorder(lineitem, orders), f"{target}/lineorder", style="key", dist_key="partkey",
+                      sort_key="orderdate", buckets=buckets)
+    parts = write_layout(part.select("p_partkey"), f"{target}/part", style="key", dist_key="p_partkey",
+                         buckets=buckets)
+    return {"lineorder": lo, "part": parts}
 
 
 SSB_COLOCATED_SQL = f"""WITH {LINEORDER_CTE}
@@ -142,4 +163,5 @@ def run_ssb_drill(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_ssb_colocated(spark: SparkSession, source: str) -> DataFrame:
-    return ssb_colocated(*_t(spark, source, "lineitem", "orders", "part"))
+    layout = colocated_layout(*_t(spark, source, "lineitem", "orders", "part"), new_run_dir(spark, "ssb_layout"))
+    return revenue_per_day_by_part(layout["lineorder"], layout["part"])
