@@ -307,6 +307,101 @@ def build_arrivals_mart(spark: SparkSession, source: str, target: str) -> dict[s
     return written
 
 
+# --------------------------------------------------------------------------- arrivals beside climate and demographics
+
+def state_arrivals(raw: DataFrame, codes: DataFrame, by_month: bool = False) -> DataFrame:
+    """Arrivals per destination state of the code book ('99' excluded),
+    optionally per arrival month number (``i94mon``)."""
+    states = section(codes, "states").where(F.col("code") != "99").select(
+        F.col("code").alias("state_code"), F.col("label").alias("state"))
+    rec = records(raw)
+    keys = ["state_code", "state"]
+    if by_month:
+        rec = rec.where(F.col("i94mon").isNotNull()).withColumn("month", F.col("i94mon").cast("int"))
+        keys.append("month")
+    joined = rec.join(F.broadcast(states), F.col("i94addr") == F.col("state_code"))
+    return joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("arrivals"))
+
+
+def city_climate(demo: DataFrame, temps: DataFrame, country: str = "United States", n: int = 3) -> DataFrame:
+    """Mean temperature per demographic city and calendar month.
+
+    Temperature cities of ``country`` are matched to demographic cities by
+    name ignoring case.  Several weather stations can share a name, so the
+    stations' monthly means are first averaged per lower-cased name: every
+    city then gets at most one value per month and the join never emits
+    pairs of stations.
+    """
+    climate = dim_temperatures(temps.where(F.col("Country") == country), n)
+    by_name = climate.groupBy(F.lower("city").alias("__name"), "calendar_month").agg(
+        F.avg("mean_temperature").alias("temperature"))
+    cities = demo.select(F.col("City").alias("city"), F.col("State_Code").alias("state_code")).distinct()
+    return cities.join(by_name, F.lower("city") == F.col("__name")).select(
+        "state_code", "city", F.col("calendar_month").alias("month"), "temperature")
+
+
+def arrivals_by_state_temperature(raw: DataFrame, codes: DataFrame, demo: DataFrame, temps: DataFrame) -> DataFrame:
+    """Arrivals per destination state and arrival month beside the mean
+    temperature of the state's cities in that calendar month (over the
+    cities that have one) and the number of such cities."""
+    climate = city_climate(demo, temps).groupBy("state_code", "month").agg(
+        F.avg("temperature").alias("mean_temperature"), F.count(F.lit(1)).alias("cities"))
+    out = state_arrivals(raw, codes, by_month=True).join(climate, ["state_code", "month"], "left")
+    return out.select("state_code", "state", "month", "arrivals", "mean_temperature",
+                      F.coalesce("cities", F.lit(0)).cast("bigint").alias("cities"))
+
+
+def arrivals_by_state_demographics(raw: DataFrame, codes: DataFrame, demo: DataFrame) -> DataFrame:
+    """Arrivals per destination state beside its demographic cities: their
+    number, total population, foreign-born share and population-weighted
+    median age (each share over the cities that report the value)."""
+    cities = demo.select("City", "State_Code", "Total_Population", "Foreign_born", "Median_Age").distinct()
+    pop = F.col("Total_Population").cast("double")
+    profile = cities.groupBy(F.col("State_Code").alias("state_code")).agg(
+        F.count(F.lit(1)).alias("cities"),
+        F.sum("Total_Population").alias("city_population"),
+        F.try_divide(F.sum("Foreign_born"), F.sum(F.when(F.col("Foreign_born").isNotNull(), pop))).alias(
+            "foreign_born_share"),
+        F.try_divide(F.sum(F.col("Median_Age") * pop), F.sum(F.when(F.col("Median_Age").isNotNull(), pop))).alias(
+            "median_age"),
+    )
+    out = state_arrivals(raw, codes).join(profile, "state_code", "left")
+    return out.select("state_code", "state", "arrivals", F.coalesce("cities", F.lit(0)).cast("bigint").alias("cities"),
+                      "city_population", "foreign_born_share", "median_age")
+
+
+STATE_ARRIVALS_CTE = """a AS (SELECT s.code AS state_code, s.label AS state, CAST(r.i94mon AS INT) AS month
+      FROM r JOIN codes s ON s.section = 'states' AND s.code = r.i94addr AND s.code <> '99')"""
+
+ARRIVALS_BY_STATE_TEMPERATURE_SQL = f"""WITH {CODE_BOOK_CTE}, {RECORDS_CTE}, {STATE_ARRIVALS_CTE},
+am AS (SELECT state_code, state, month, count(*) AS arrivals FROM a WHERE month IS NOT NULL GROUP BY 1, 2, 3),
+t AS (SELECT DISTINCT * FROM city_temperatures WHERE Country = 'United States' AND City IS NOT NULL
+      AND Latitude IS NOT NULL AND Longitude IS NOT NULL),
+k AS (SELECT *, CAST(month(dt) AS INT) AS calendar_month,
+             row_number() OVER (PARTITION BY City, Country, Latitude, Longitude, month(dt) ORDER BY dt DESC) AS rn FROM t),
+clim AS (SELECT City, Country, Latitude, Longitude, calendar_month, avg(AverageTemperature) AS mt
+         FROM k WHERE rn <= 3 GROUP BY 1, 2, 3, 4, 5),
+byname AS (SELECT lower(City) AS n, calendar_month, avg(mt) AS temperature FROM clim GROUP BY 1, 2),
+cities AS (SELECT DISTINCT City, State_Code FROM city_demographics),
+st AS (SELECT State_Code AS state_code, calendar_month AS month, avg(temperature) AS mean_temperature, count(*) AS cities
+       FROM cities JOIN byname ON lower(City) = byname.n GROUP BY 1, 2)
+SELECT am.state_code, state, am.month, arrivals, mean_temperature, CAST(coalesce(cities, 0) AS BIGINT) AS cities
+FROM am LEFT JOIN st ON am.state_code = st.state_code AND am.month = st.month"""
+
+ARRIVALS_BY_STATE_DEMOGRAPHICS_SQL = f"""WITH {CODE_BOOK_CTE}, {RECORDS_CTE}, {STATE_ARRIVALS_CTE},
+sa AS (SELECT state_code, state, count(*) AS arrivals FROM a GROUP BY 1, 2),
+b AS (SELECT DISTINCT City, State_Code, Total_Population, Foreign_born, Median_Age FROM city_demographics),
+d AS (SELECT State_Code AS state_code, count(*) AS cities, sum(Total_Population) AS city_population,
+             sum(Foreign_born) / nullif(sum(CASE WHEN Foreign_born IS NOT NULL THEN CAST(Total_Population AS DOUBLE) END), 0)
+               AS foreign_born_share,
+             sum(Median_Age * Total_Population)
+               / nullif(sum(CASE WHEN Median_Age IS NOT NULL THEN CAST(Total_Population AS DOUBLE) END), 0) AS median_age
+      FROM b GROUP BY 1)
+SELECT sa.state_code, state, arrivals, CAST(coalesce(cities, 0) AS BIGINT) AS cities, city_population,
+       foreign_born_share, median_age
+FROM sa LEFT JOIN d ON sa.state_code = d.state_code"""
+
+
 # --------------------------------------------------------------------------- job entry points
 
 def _codes(spark, source):
@@ -360,3 +455,14 @@ def run_city_match_ci(spark: SparkSession, source: str) -> DataFrame:
 
 def run_arrivals_mart_build(spark: SparkSession, source: str) -> DataFrame:
     return build_arrivals_mart(spark, source, new_run_dir(spark, "arrivals_mart"))["fact_arrivals"]
+
+
+def run_arrivals_by_state_temperature(spark: SparkSession, source: str) -> DataFrame:
+    return arrivals_by_state_temperature(read_table(spark, source, "arrival_records"), _codes(spark, source),
+                                         read_table(spark, source, "city_demographics"),
+                                         read_table(spark, source, "city_temperatures"))
+
+
+def run_arrivals_by_state_demographics(spark: SparkSession, source: str) -> DataFrame:
+    return arrivals_by_state_demographics(read_table(spark, source, "arrival_records"), _codes(spark, source),
+                                          read_table(spark, source, "city_demographics"))

@@ -15,6 +15,8 @@ CASES = [
     (A.run_dim_temperatures, A.DIM_TEMPERATURES_SQL),
     (A.run_city_match_ci, A.CITY_MATCH_CI_SQL),
     (A.run_arrivals_mart_build, A.FACT_ARRIVALS_SQL),
+    (A.run_arrivals_by_state_temperature, A.ARRIVALS_BY_STATE_TEMPERATURE_SQL),
+    (A.run_arrivals_by_state_demographics, A.ARRIVALS_BY_STATE_DEMOGRAPHICS_SQL),
 ]
 
 
@@ -73,3 +75,24 @@ def test_missing_profile_shares(spark, sf01):
     assert set(prof) == set(spark.read.parquet(f"{sf01}/arrival_records.parquet").columns)
     assert prof["cicid"].missing_share == 0.0 and prof["cicid"].unknown_share is None
     assert prof["i94addr"].unknown_share > 0
+
+
+def test_city_climate_averages_stations_sharing_a_name(spark):
+    # Made-up readings: two stations named Springfield, one abroad, one city without readings.
+    import datetime
+    temps = spark.createDataFrame([
+        (datetime.date(2013, 1, 1), 2.0, 0.1, "Springfield", "United States", "1N", "1W"),
+        (datetime.date(2012, 1, 1), 4.0, 0.1, "Springfield", "United States", "1N", "1W"),
+        (datetime.date(2013, 1, 1), 10.0, 0.1, "SPRINGFIELD", "United States", "2N", "2W"),
+        (datetime.date(2013, 1, 1), 50.0, 0.1, "Springfield", "Elsewhere", "3N", "3W"),
+    ], "dt date, AverageTemperature double, AverageTemperatureUncertainty double, City string, Country string, "
+       "Latitude string, Longitude string")
+    demo = spark.createDataFrame([
+        ("springfield", "IL", 30.0, 100, 10.0, "White", 60),
+        ("springfield", "IL", 30.0, 100, 10.0, "Asian", 40),
+        ("Nowhere", "IL", 40.0, 50, 5.0, "White", 50),
+    ], "City string, State_Code string, Median_Age double, Total_Population bigint, Foreign_born double, "
+       "Race string, Count bigint")
+    rows = A.city_climate(demo, temps).collect()
+    # Station 1: mean(2, 4) = 3; station 2: 10; the name's January value is their mean.
+    assert [(r.state_code, r.city, r.month, r.temperature) for r in rows] == [("IL", "springfield", 1, 6.5)]
