@@ -114,7 +114,9 @@ def load_play_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     log = spark.read.parquet(staged_log)
     catalog = spark.read.parquet(staged_catalog)
 
-    play_rows = P.plays(log)
+    # The distinct plays feed the fact, users and time loads; kept once for the
+    # run instead of de-duplicating the log three times.
+    play_rows = P.plays(log).persist()
     fact_schema = T.StructType([T.StructField("songplay_id", T.StringType()), T.StructField("start_time", T.TimestampNTZType()),
                                 T.StructField("user_id", T.IntegerType()), T.StructField("level", T.StringType()),
                                 T.StructField("song_id", T.StringType()), T.StructField("artist_id", T.StringType()),
@@ -126,8 +128,11 @@ def load_play_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     store.write("songplays", step, attempt, fresh.select(*SONGPLAY_COLUMNS))
     dims = {"users": warehouse_users(play_rows), "songs": P.dim_songs(catalog), "artists": P.dim_artists(catalog),
             "time": P.dim_time(play_rows)}
-    for name, df in dims.items():
-        store.write(name, step, attempt, df)
+    try:
+        for name, df in dims.items():
+            store.write(name, step, attempt, df)
+    finally:
+        play_rows.unpersist()
 
     def written(name):
         return spark.read.parquet(f"{target}/{name}/step={step}/attempt={attempt}")
