@@ -482,7 +482,7 @@ def run_star_quality_gate(spark: SparkSession, source: str, enforce: bool = Fals
     return report
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same questions in SQL, for tests
 
 WAREHOUSE_FACT_SQL = f"""WITH {P.SONGPLAYS_CTE}
 SELECT md5(CAST(session_id AS VARCHAR) || strftime(start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id, start_time, user_id,
