@@ -19,12 +19,14 @@ Three jobs consume the distinct events:
 * ``start_activity_stream`` summarises each user's activity for sessions.
 
 The last two write, for every micro-batch, only the batch's partial
-aggregates, into ``<target>/batch_id=<n>``.  A batch that is run again after
-a failure rewrites the same folder with the same rows, so a restart neither
+aggregates, through a ``PartialLog`` (``starloom.streaming.partials``): one
+committed folder per batch, with a merged snapshot every ``group_size``
+batches.  A batch that is run again after a failure writes the same rows to
+a new attempt folder and exactly one attempt is read, so a restart neither
 loses nor repeats anything, and Spark's own state stays limited to the
 de-duplication.  The readers (``read_daily_plays``, ``read_activity_sessions``)
-combine the partial aggregates into the final answer at any point of the
-stream, including the rows of days and sessions that may still grow.
+combine the newest snapshot and the batches after it into the final answer
+at any point of the stream, including days and sessions that may still grow.
 
 All streams take the checkpoint folder from the caller; it must be on
 storage every executor and the driver can reach.
@@ -40,6 +42,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.time import from_epoch_ms
 from starloom.plans import plays as P
 from starloom.sources.tables import PLAY_LOG_SCHEMA
+from starloom.streaming.partials import DEFAULT_GROUP_SIZE, PartialLog
 
 DEFAULT_LATENESS = "7 days"
 DEFAULT_GAP_MINUTES = 30
@@ -107,38 +110,41 @@ def read_play_fact(spark: SparkSession, target: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- plays per day
 
-DAILY_PARTIAL_SCHEMA = T.StructType([T.StructField("play_date", T.DateType()), T.StructField("plays", T.LongType()),
-                                     T.StructField("batch_id", T.LongType())])
+DAILY_PARTIAL_SCHEMA = T.StructType([T.StructField("play_date", T.DateType()), T.StructField("plays", T.LongType())])
 
 
-def _write_batch(df: DataFrame, target: str, batch_id: int) -> None:
-    # Overwriting this batch's own folder makes a re-run of the batch idempotent.
-    df.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+def _merge_daily(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("play_date").agg(F.sum("plays").cast("bigint").alias("plays"))
+
+
+def daily_plays_log(spark: SparkSession, target: str, group_size: int = DEFAULT_GROUP_SIZE) -> PartialLog:
+    return PartialLog(spark, target, DAILY_PARTIAL_SCHEMA, _merge_daily, group_size)
 
 
 def start_daily_plays_stream(spark: SparkSession, inbox: str, target: str, checkpoint: str,
                              lateness: str = DEFAULT_LATENESS, max_files_per_trigger: int | None = None,
-                             available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+                             available_now: bool = True, processing_time: str | None = None,
+                             group_size: int = DEFAULT_GROUP_SIZE) -> StreamingQuery:
     """Count plays per UTC day of event time, batch by batch, into ``target``.
 
     Each batch's distinct new plays are counted per day (a partial
     aggregate, combined on the map side), so one batch writes at most one
-    row per day it touches.
+    row per day it touches; every ``group_size`` batches the counts so far
+    are merged into a snapshot.
     """
     plays = distinct_events(read_play_stream(spark, inbox, max_files_per_trigger), lateness)
     plays = plays.where(F.col("page") == "NextSong").select("ts")
+    log = daily_plays_log(spark, target, group_size)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = P.plays_per_day(batch)
-        _write_batch(counts.coalesce(1), target, batch_id)
+        log.write(P.plays_per_day(batch).coalesce(1), batch_id)
 
     return _start(plays.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
 
 def read_daily_plays(spark: SparkSession, target: str) -> DataFrame:
     """Plays per day so far: the per-batch counts summed per day."""
-    partial = spark.read.schema(DAILY_PARTIAL_SCHEMA).parquet(target)
-    return partial.groupBy("play_date").agg(F.sum("plays").cast("bigint").alias("plays"))
+    return daily_plays_log(spark, target).read()
 
 
 # --------------------------------------------------------------------------- activity sessions
@@ -147,10 +153,21 @@ ACTIVITY_PARTIAL_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("bucket", T.LongType()),
     T.StructField("first_ts", T.LongType()), T.StructField("last_ts", T.LongType()),
     T.StructField("events", T.LongType()), T.StructField("plays", T.LongType()),
-    T.StructField("gap_ms", T.LongType()), T.StructField("batch_id", T.LongType()),
+    T.StructField("gap_ms", T.LongType()),
 ])
 
 
+def _merge_buckets(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "bucket").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.sum("events").cast("bigint").alias("events"), F.sum("plays").cast("bigint").alias("plays"),
+        F.max("gap_ms").alias("gap_ms"))
+
+
+def activity_log(spark: SparkSession, target: str, group_size: int = DEFAULT_GROUP_SIZE) -> PartialLog:
+    return PartialLog(spark, target, ACTIVITY_PARTIAL_SCHEMA, _merge_buckets, group_size)
+
+
 def activity_buckets(events: DataFrame, gap_ms: int) -> DataFrame:
     """Summarise logged-in events per user and time bucket of width ``gap_ms``.
 
@@ -204,18 +221,20 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
 def start_activity_stream(spark: SparkSession, inbox: str, target: str, checkpoint: str,
                           gap_minutes: int = DEFAULT_GAP_MINUTES, lateness: str = DEFAULT_LATENESS,
                           max_files_per_trigger: int | None = None, available_now: bool = True,
-                          processing_time: str | None = None) -> StreamingQuery:
-    """Write each batch's per-user activity buckets to ``target``."""
+                          processing_time: str | None = None, group_size: int = DEFAULT_GROUP_SIZE) -> StreamingQuery:
+    """Write each batch's per-user activity buckets to ``target``; every
+    ``group_size`` batches the buckets so far are merged into a snapshot."""
     gap_ms = int(gap_minutes) * 60_000
     events = distinct_events(read_play_stream(spark, inbox, max_files_per_trigger), lateness)
     events = events.select("userId", "ts", "page")
+    log = activity_log(spark, target, group_size)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(activity_buckets(batch, gap_ms), target, batch_id)
+        log.write(activity_buckets(batch, gap_ms), batch_id)
 
     return _start(events.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
 
 
 def read_activity_sessions(spark: SparkSession, target: str) -> DataFrame:
     """Activity sessions so far, from the buckets written by the stream."""
-    return sessions_from_buckets(spark.read.schema(ACTIVITY_PARTIAL_SCHEMA).parquet(target))
+    return sessions_from_buckets(activity_log(spark, target).read())

@@ -121,3 +121,31 @@ def test_restart_without_new_files_changes_nothing(spark):
     before = _sorted(S.read_daily_plays(spark, f"{root}/daily"))
     S.start_daily_plays_stream(spark, f"{root}/inbox", f"{root}/daily", f"{root}/checkpoint").awaitTermination()
     assert _sorted(S.read_daily_plays(spark, f"{root}/daily")) == before
+
+
+def test_snapshots_give_the_same_answer(spark):
+    rows = _rows()
+    every = _run(spark, rows, lambda inbox, ck, r: S.start_activity_stream(
+        spark, inbox, f"{r}/activity", ck, group_size=1))
+    assert os.path.isdir(f"{every}/activity/snapshot/group=0")
+    got = _sorted(S.read_activity_sessions(spark, f"{every}/activity"))
+    assert got == _brute_sessions(rows, 30 * MIN)
+    daily = _run(spark, rows, lambda inbox, ck, r: S.start_daily_plays_stream(
+        spark, inbox, f"{r}/daily", ck, group_size=1))
+    batch = P.plays_per_day(P.plays(spark.createDataFrame(rows, PLAY_LOG_SCHEMA)))
+    assert _sorted(S.read_daily_plays(spark, f"{daily}/daily")) == _sorted(batch)
+
+
+def test_partial_log_skips_uncommitted_attempts(spark):
+    from starloom.streaming.partials import PartialLog
+    root = new_run_dir(spark, "partial_log_test")
+    log = PartialLog(spark, root, S.DAILY_PARTIAL_SCHEMA, S._merge_daily, group_size=2)
+    day = datetime.date(2024, 6, 1)
+    for batch_id in range(5):
+        log.write(spark.createDataFrame([(day, 1)], S.DAILY_PARTIAL_SCHEMA), batch_id)
+    log.write(spark.createDataFrame([(day, 1)], S.DAILY_PARTIAL_SCHEMA), 4)  # batch 4 replayed
+    # A stopped attempt: data files without the commit marker.
+    spark.createDataFrame([(day, 100)], S.DAILY_PARTIAL_SCHEMA).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{root}/log/group=2/batch_id=5/attempt=stopped")
+    assert [tuple(r) for r in log.read().collect()] == [(day, 5)]
