@@ -56,14 +56,14 @@ def count_distinct_by(df: DataFrame, column: str, keys: Sequence = (), name: str
 def share_of_total(df: DataFrame, keys: Sequence[str], count_name: str = "count", share_name: str = "share") -> DataFrame:
     """Group counts divided by the overall count.
 
-    The total is the sum of the grouped counts: a one-row aggregate of the
-    grouped result, joined back by broadcast.  No window without keys runs, so
-    no single task ever holds all groups.
+    The total is the sum of the grouped counts, a one-row aggregate of the
+    grouped result used as a scalar subquery: Spark computes it once and
+    hands the value to every task.  No window without keys runs, so no
+    single task ever holds all groups.
     """
     grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
-    total = grouped.agg(F.sum(count_name).alias("__total"))
-    return (grouped.crossJoin(F.broadcast(total))
-            .withColumn(share_name, F.col(count_name) / F.col("__total")).drop("__total"))
+    total = grouped.agg(F.sum(count_name).alias("__total")).scalar()
+    return grouped.withColumn(share_name, F.col(count_name) / total)
 
 
 def avg_group_size(df: DataFrame, keys: Sequence, having_more_than: int | None = None) -> DataFrame:

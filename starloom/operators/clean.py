@@ -58,17 +58,13 @@ def impute_median(df: DataFrame, column: str, approximate: bool = False) -> Data
     """Fill a column's missing values with the median of its present values.
 
     The exact median interpolates between the two middle values for an even
-    count.  It is computed as one global aggregate, whose single-row result
-    is cross-joined back by broadcast (a proven size of one row).
+    count.  It is computed as one global aggregate used as a scalar
+    subquery: Spark evaluates it once and every task reads the value.
     """
     clean = nan_to_null(df, [column])
     med = F.percentile_approx(column, 0.5) if approximate else F.median(column)
-    stat = clean.agg(med.cast("double").alias("__median"))
-    return (
-        clean.crossJoin(F.broadcast(stat))
-        .withColumn(column, F.coalesce(F.col(column), F.col("__median")))
-        .drop("__median")
-    )
+    median = clean.agg(med.cast("double").alias("__median")).scalar()
+    return clean.withColumn(column, F.coalesce(F.col(column), median))
 
 
 def recode_unknown(df: DataFrame, column: str, valid: DataFrame, code_column: str = "code", other: str = "99") -> DataFrame:

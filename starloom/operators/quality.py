@@ -61,8 +61,7 @@ def check_primary_key(df: DataFrame, table: str, keys: Sequence[str]) -> DataFra
     present = df.where(null_key == 0)
     dups = present.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("d"))
     nulls = df.agg(F.count_if(null_key == 1).alias("z"))
-    both = dups.crossJoin(nulls)
-    return both.select(F.inline(F.array(_row("primary_key", table, F.col("d") + F.col("z"), 0))))
+    return dups.select(F.inline(F.array(_row("primary_key", table, F.col("d") + nulls.scalar(), 0))))
 
 
 def check_foreign_key(child: DataFrame, parent: DataFrame, child_key: str, parent_key: str, table: str) -> DataFrame:

@@ -104,12 +104,13 @@ def code_book_lines(lines: DataFrame, number: str = "line_no", text: str = "line
 
     Sections are separated by empty lines and counted from 0.  The line
     numbers of the empty lines (one per section break) are gathered into one
-    small array, broadcast, and each line's section is the number of breaks
-    above it -- no window over the whole book is needed.
+    small array (a scalar subquery, computed once and read by every task),
+    and each line's section is the number of breaks above it -- no window
+    over the whole book is needed.
     """
     blank = F.trim(F.col(text), F.lit(" \t")) == ""
     breaks = lines.where(blank).agg(F.sort_array(F.collect_list(number)).alias("__breaks"))
-    numbered = lines.crossJoin(F.broadcast(breaks))
+    numbered = lines.withColumn("__breaks", breaks.scalar())
     section = F.size(F.filter(F.col("__breaks"), lambda b: b < F.col(number)))
     return numbered.where(~blank).select(number, text, section.alias("section"))
 
@@ -140,8 +141,13 @@ def split_place(df: DataFrame, column: str, state_codes: DataFrame, fixes: Mappi
     Exact-value ``fixes`` apply first.  Without a comma the label is the
     place.  Otherwise it splits at the last comma; a suffix that is a state
     code, alone or followed by a non-letter, gives that state and ``US``,
-    any other suffix is the country.  ``state_codes`` is a bounded code
-    table and is broadcast.
+    any other suffix is the country.
+
+    The prefix test is run as an equi-join: each distinct suffix yields its
+    prefixes up to the longest code's length that are followed by a
+    non-letter or the end, and those are joined to the codes on equality.
+    A suffix yields at most that many candidates, so no pairs of labels and
+    codes are ever formed.
     """
     label = F.col(column)
     for old, new in (fixes or {}).items():
@@ -152,13 +158,21 @@ def split_place(df: DataFrame, column: str, state_codes: DataFrame, fixes: Mappi
         .otherwise(F.col("__label"))
     suffix = F.when(has_comma, F.trim(F.substring_index(F.col("__label"), ",", -1)))
     base = base.withColumn("__place", place).withColumn("__suffix", suffix)
+    codes = state_codes.select(F.col(code_column).alias("__state")).where(F.col("__state") != "").distinct()
+    longest = codes.agg(F.coalesce(F.max(F.length("__state")), F.lit(0)).alias("n")).scalar()
+    suffixes = (base.where(F.col("__suffix").isNotNull() & (F.length("__suffix") > 0)).select("__suffix")
+                .distinct().withColumn("__longest", longest))
+    lengths = F.sequence(F.lit(1), F.least(F.length("__suffix"), F.col("__longest")))
+    candidates = suffixes.where(F.col("__longest") > 0).select(
+        "__suffix", F.explode(F.filter(
+            F.transform(lengths, lambda i: F.substring(F.col("__suffix"), 1, i)),
+            lambda pre: (F.length(pre) == F.length("__suffix"))
+            | ~F.substring(F.col("__suffix"), F.length(pre) + 1, 1).rlike(r"^\p{L}"),
+        )).alias("__state"))
     # Distinct letter codes cannot both match one suffix (the shorter one
-    # would be followed by a letter), so the join adds no rows.
-    codes = F.broadcast(state_codes.select(F.col(code_column).alias("__state")).distinct())
-    hit = (F.col("__suffix").startswith(F.col("__state"))
-           & ((F.length("__suffix") == F.length("__state"))
-              | ~F.expr("substring(__suffix, length(__state) + 1, 1)").rlike(r"^\p{L}")))
-    out = base.join(codes, hit, "left")
+    # would be followed by a letter); codes of other shapes can.
+    matches = candidates.join(codes, "__state")
+    out = base.join(matches, "__suffix", "left")
     return out.select(
         *[c for c in df.columns],
         F.col("__place").alias("place"),
