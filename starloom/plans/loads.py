@@ -147,8 +147,8 @@ def load_play_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame,
         check_not_null(tables["artists"], "artists", ["artist_id"]),
         check_not_null(tables["time"], "time", ["start_time"]),
     ])
-    report.write.mode("errorifexists").parquet(f"{target}/_checks_report/step={step}/attempt={attempt}")
-    gate(spark.read.parquet(f"{target}/_checks_report/step={step}/attempt={attempt}"))
+    report.write.mode("errorifexists").parquet(f"{target}/_quality_report/step={step}/attempt={attempt}")
+    gate(spark.read.parquet(f"{target}/_quality_report/step={step}/attempt={attempt}"))
     store.commit(step, attempt, [])
     tables["songplays"] = store.read("songplays", fact_schema)
     return tables
