@@ -68,12 +68,18 @@ class PartialLog:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: T.StructType,
-                 merge: Callable[[DataFrame], DataFrame], group_size: int = DEFAULT_GROUP_SIZE):
+                 merge: Callable[[DataFrame], DataFrame], group_size: int = DEFAULT_GROUP_SIZE,
+                 settle: Callable[[DataFrame], tuple[DataFrame, DataFrame]] | None = None):
+        """``settle`` optionally splits merged rows at snapshot time into
+        (final results that no later batch can change, rows to carry on);
+        the final results are kept apart and the snapshot holds only the
+        rest, so the snapshot stays as small as the open state."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.merge = merge
         self.group_size = int(group_size)
+        self.settle = settle
 
     def _snapshot(self, before: int | None = None) -> tuple[int, str | None]:
         """(group, committed folder) of the newest committed snapshot, -1
@@ -121,13 +127,42 @@ class PartialLog:
             self.snapshot(group)
 
     def snapshot(self, group: int) -> None:
-        """Write the merge of every batch of the groups up to ``group``."""
+        """Write the merge of every batch of the groups up to ``group``
+        (less the rows ``settle`` makes final, written first)."""
         prev, folder = self._snapshot(before=group)
         merged = self._merged(folder, self._parts(prev, upto=group))
-        merged.write.mode("errorifexists").parquet(
-            f"{self.root}/snapshot/group={group}/attempt={uuid.uuid4().hex}")
+        if self.settle is not None:
+            merged = merged.persist()
+            settled, merged_open = self.settle(merged)
+            settled.write.mode("errorifexists").parquet(
+                f"{self.root}/settled/group={group}/attempt={uuid.uuid4().hex}")
+        else:
+            merged_open = merged
+        try:
+            merged_open.write.mode("errorifexists").parquet(
+                f"{self.root}/snapshot/group={group}/attempt={uuid.uuid4().hex}")
+        finally:
+            if self.settle is not None:
+                merged.unpersist()
 
     def read(self) -> DataFrame:
-        """The merge of every committed batch so far."""
+        """The merge of every committed batch so far (less settled rows)."""
         group, folder = self._snapshot()
         return self._merged(folder, self._parts(group))
+
+    def read_with_settled(self, settled_schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+        """(settled rows of the snapshots up to the newest one, open rows)."""
+        group, folder = self._snapshot()
+        fs, p = _fs(self.spark, f"{self.root}/settled/group=*/attempt=*/_SUCCESS")
+        chosen: dict[int, str] = {}
+        for status in fs.globStatus(p) or []:
+            attempt = status.getPath().getParent()
+            g = int(attempt.getParent().getName().split("=", 1)[1])
+            folder_name = str(attempt.toString())
+            if g <= group and (g not in chosen or folder_name < chosen[g]):
+                chosen[g] = folder_name
+        paths = [chosen[g] for g in sorted(chosen)]
+        cols = [f.name for f in settled_schema.fields]
+        settled = (self.spark.read.schema(settled_schema).parquet(*paths).select(*cols) if paths
+                   else self.spark.createDataFrame([], settled_schema))
+        return settled, self._merged(folder, self._parts(group))

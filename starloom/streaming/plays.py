@@ -164,8 +164,44 @@ def _merge_buckets(rows: DataFrame) -> DataFrame:
         F.max("gap_ms").alias("gap_ms"))
 
 
-def activity_log(spark: SparkSession, target: str, group_size: int = DEFAULT_GROUP_SIZE) -> PartialLog:
-    return PartialLog(spark, target, ACTIVITY_PARTIAL_SCHEMA, _merge_buckets, group_size)
+SESSION_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("session_start", T.TimestampNTZType()),
+    T.StructField("session_end", T.TimestampNTZType()), T.StructField("events", T.LongType()),
+    T.StructField("plays", T.LongType()),
+])
+
+_UNIT_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000,
+            "week": 604_800_000}
+
+
+def interval_ms(text: str) -> int:
+    """Milliseconds of a delay written as ``"<n> <unit>"`` (``"7 days"``)."""
+    number, unit = text.strip().split()
+    return int(float(number) * _UNIT_MS[unit.lower().rstrip("s")])
+
+
+def settle_sessions(buckets: DataFrame, lateness_ms: int) -> tuple[DataFrame, DataFrame]:
+    """Split merged buckets into finished sessions and the buckets of
+    sessions that may still grow.
+
+    Later events are never older than the newest event time minus the
+    lateness (older ones are dropped by the stream), so a session whose last
+    event plus the gap lies before that point can neither be extended nor
+    joined to another one: it is final.
+    """
+    numbered = _number_sessions(buckets)
+    sessions = _session_totals(numbered)
+    newest = buckets.agg(F.max("last_ts").alias("newest")).scalar()
+    done = sessions.where(F.col("last_ts") + F.col("gap_ms") < newest - F.lit(lateness_ms))
+    still_open = numbered.join(done.select("user_id", "session_no"), ["user_id", "session_no"], "left_anti")
+    return _present_sessions(done), still_open.select(*[f.name for f in ACTIVITY_PARTIAL_SCHEMA.fields])
+
+
+def activity_log(spark: SparkSession, target: str, group_size: int = DEFAULT_GROUP_SIZE,
+                 lateness: str = DEFAULT_LATENESS) -> PartialLog:
+    lateness_ms = interval_ms(lateness)
+    return PartialLog(spark, target, ACTIVITY_PARTIAL_SCHEMA, _merge_buckets, group_size,
+                      settle=lambda buckets: settle_sessions(buckets, lateness_ms))
 
 
 def activity_buckets(events: DataFrame, gap_ms: int) -> DataFrame:
@@ -195,21 +231,29 @@ def sessions_from_buckets(buckets: DataFrame) -> DataFrame:
     user, over buckets rather than events, so its size is bounded by the
     user's active time, not by its number of events.
     """
-    merged = buckets.groupBy("user_id", "bucket").agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
-        F.sum("events").alias("events"), F.sum("plays").alias("plays"), F.max("gap_ms").alias("gap_ms"),
-    )
+    return _present_sessions(_session_totals(_number_sessions(buckets)))
+
+
+def _number_sessions(buckets: DataFrame) -> DataFrame:
+    """Merged buckets with the number of their session within the user."""
+    merged = _merge_buckets(buckets)
     by_user = Window.partitionBy("user_id").orderBy("bucket")
     starts = merged.withColumn(
         "starts_session",
         F.coalesce((F.col("first_ts") - F.lag("last_ts").over(by_user)) > F.col("gap_ms"), F.lit(True)).cast("int"),
     )
-    numbered = starts.withColumn(
+    return starts.withColumn(
         "session_no", F.sum("starts_session").over(by_user.rowsBetween(Window.unboundedPreceding, 0)))
-    sessions = numbered.groupBy("user_id", "session_no").agg(
+
+
+def _session_totals(numbered: DataFrame) -> DataFrame:
+    return numbered.groupBy("user_id", "session_no").agg(
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.max("gap_ms").alias("gap_ms"),
         F.sum("events").cast("bigint").alias("events"), F.sum("plays").cast("bigint").alias("plays"),
     )
+
+
+def _present_sessions(sessions: DataFrame) -> DataFrame:
     return sessions.select(
         "user_id",
         from_epoch_ms("first_ts", precision="ms").alias("session_start"),
@@ -227,7 +271,7 @@ def start_activity_stream(spark: SparkSession, inbox: str, target: str, checkpoi
     gap_ms = int(gap_minutes) * 60_000
     events = distinct_events(read_play_stream(spark, inbox, max_files_per_trigger), lateness)
     events = events.select("userId", "ts", "page")
-    log = activity_log(spark, target, group_size)
+    log = activity_log(spark, target, group_size, lateness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         log.write(activity_buckets(batch, gap_ms), batch_id)
@@ -236,5 +280,7 @@ def start_activity_stream(spark: SparkSession, inbox: str, target: str, checkpoi
 
 
 def read_activity_sessions(spark: SparkSession, target: str) -> DataFrame:
-    """Activity sessions so far, from the buckets written by the stream."""
-    return sessions_from_buckets(activity_log(spark, target).read())
+    """Activity sessions so far: the finished sessions set aside at
+    snapshots, and the sessions of the buckets still open."""
+    settled, still_open = activity_log(spark, target).read_with_settled(SESSION_SCHEMA)
+    return settled.unionByName(sessions_from_buckets(still_open))

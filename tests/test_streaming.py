@@ -149,3 +149,21 @@ def test_partial_log_skips_uncommitted_attempts(spark):
         "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
         f"{root}/log/group=2/batch_id=5/attempt=stopped")
     assert [tuple(r) for r in log.read().collect()] == [(day, 5)]
+
+
+def test_settled_and_open_sessions_make_up_all_sessions(spark):
+    rows = _rows()
+    events = P.events(spark.createDataFrame(rows, PLAY_LOG_SCHEMA)).select("userId", "ts", "page")
+    buckets = S.activity_buckets(events, 30 * MIN)
+    settled, still_open = S.settle_sessions(buckets, lateness_ms=60 * MIN)
+    assert settled.count() > 0 and still_open.count() > 0
+    combined = _sorted(settled.unionByName(S.sessions_from_buckets(still_open)))
+    assert combined == _sorted(S.sessions_from_buckets(buckets)) == _brute_sessions(rows, 30 * MIN)
+    newest = max(r[15] for r in rows if r[17])
+    assert all(s.session_end < datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=newest - 60 * MIN)
+               for s in settled.collect())
+
+
+def test_interval_ms():
+    assert S.interval_ms("7 days") == 7 * 86_400_000 and S.interval_ms("30 minutes") == 30 * MIN
+    assert S.interval_ms("1 hour") == 60 * MIN
