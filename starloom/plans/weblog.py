@@ -23,24 +23,24 @@ def requests(lines: DataFrame) -> DataFrame:
 
 
 def ingest_access_log(lines: DataFrame, target: str) -> dict:
-    """Write parsed requests to ``target/requests`` and invalid lines,
-    unchanged, to ``target/quarantine``; return both tables and the counts.
-
-    The parse runs once: its output is written as one Parquet dataset with
-    a validity column, then split by reading it back, so the regular
-    expressions are not evaluated twice.
+    """Parse every line once and write the result to ``target/parsed``,
+    partitioned by validity: the ``status=valid`` part is the requests
+    table (read back through a partition filter, so it is written only
+    once), and the raw line is kept only on invalid rows.  The invalid
+    lines, unchanged, are also written to ``target/quarantine`` and the
+    counts of valid and invalid lines to ``target/counts``.
     """
     spark = lines.sparkSession
-    parsed = parse_access_log(lines).withColumn(
-        "status", F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("invalid")))
-    parsed.drop("is_valid").write.mode("errorifexists").partitionBy("status").parquet(f"{target}/parsed")
-    staged = spark.read.parquet(f"{target}/parsed").withColumn("is_valid", F.col("status") == "valid")
-    staged.where("is_valid").select(*ACCESS_LOG_COLUMNS).write.mode("errorifexists").parquet(f"{target}/requests")
-    staged.where(~F.col("is_valid")).select(F.col("line").alias("value")).write.mode("errorifexists").parquet(
-        f"{target}/quarantine")
-    counts = staged.groupBy("is_valid").agg(F.count(F.lit(1)).alias("lines"))
+    parsed = parse_access_log(lines)
+    status = F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("invalid"))
+    parsed.select(*ACCESS_LOG_COLUMNS, F.when(~F.col("is_valid"), F.col("line")).alias("line"),
+                  status.alias("status")).write.mode("errorifexists").partitionBy("status").parquet(f"{target}/parsed")
+    staged = spark.read.parquet(f"{target}/parsed")
+    staged.where(F.col("status") == "invalid").select(F.col("line").alias("value")).write.mode(
+        "errorifexists").parquet(f"{target}/quarantine")
+    counts = staged.groupBy((F.col("status") == "valid").alias("is_valid")).agg(F.count(F.lit(1)).alias("lines"))
     counts.write.mode("errorifexists").parquet(f"{target}/counts")
-    return {"requests": spark.read.parquet(f"{target}/requests"),
+    return {"requests": staged.where(F.col("status") == "valid").select(*ACCESS_LOG_COLUMNS),
             "quarantine": spark.read.parquet(f"{target}/quarantine"),
             "counts": spark.read.parquet(f"{target}/counts")}
 
