@@ -8,12 +8,19 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for.  Adaptive execution re-plans joins and
 # shuffle partition counts at run time and splits skewed join partitions.
+# Streaming state (a week of de-duplication keys) lives in RocksDB on local
+# disk rather than on the JVM heap, with changelog checkpoints so a batch
+# uploads only what changed.  The state store provider must be chosen
+# before a stream's first start; a checkpoint keeps the one it began with.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
