@@ -167,3 +167,26 @@ def test_settled_and_open_sessions_make_up_all_sessions(spark):
 def test_interval_ms():
     assert S.interval_ms("7 days") == 7 * 86_400_000 and S.interval_ms("30 minutes") == 30 * MIN
     assert S.interval_ms("1 hour") == 60 * MIN
+
+
+def test_recommended_state_store_gives_the_same_answer(spark):
+    from starloom.session import RECOMMENDED_CONF
+    keys = [k for k in RECOMMENDED_CONF if k.startswith("spark.sql.streaming.")]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, RECOMMENDED_CONF[k])
+        rows = _rows()
+        root = _run(spark, rows, lambda inbox, ck, r: S.start_daily_plays_stream(spark, inbox, f"{r}/daily", ck))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    batch = P.plays_per_day(P.plays(spark.createDataFrame(rows, PLAY_LOG_SCHEMA)))
+    assert _sorted(S.read_daily_plays(spark, f"{root}/daily")) == _sorted(batch)
+    # RocksDB with changelog checkpoints leaves .changelog files in the state
+    # folder (the default heap store writes .delta files).
+    state_files = [f for _, _, fs in os.walk(f"{root}/checkpoint/state") for f in fs]
+    assert any(f.endswith(".changelog") for f in state_files)
