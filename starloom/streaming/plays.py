@@ -10,15 +10,19 @@ holds only the events of the last ``lateness`` and spreads evenly over the
 state partitions whatever the share of one user.  ``lateness`` must exceed
 the longest delivery delay; rows older than the watermark are dropped.
 
-Three jobs consume the distinct events:
+Three jobs consume the distinct events, and a fourth needs none:
 
 * ``start_play_fact_stream`` appends the play fact to a Parquet lake
   partitioned by year and month (the file sink commits each batch exactly
   once through its metadata log).
 * ``start_daily_plays_stream`` counts plays per UTC day of event time.
 * ``start_activity_stream`` summarises each user's activity for sessions.
+* ``start_hourly_listeners_stream`` keeps, per hour of event time, a
+  HyperLogLog sketch of the listening users.  Sketch union ignores repeats
+  and order, so it reads the raw rows without de-duplication, keeps no
+  Spark state and counts late rows of any age.
 
-The last two write, for every micro-batch, only the batch's partial
+The last three write, for every micro-batch, only the batch's partial
 aggregates, through a ``PartialLog`` (``starloom.streaming.partials``): one
 committed folder per batch, with a merged snapshot every ``group_size``
 batches.  A batch that is run again after a failure writes the same rows to
@@ -284,3 +288,57 @@ def read_activity_sessions(spark: SparkSession, target: str) -> DataFrame:
     snapshots, and the sessions of the buckets still open."""
     settled, still_open = activity_log(spark, target).read_with_settled(SESSION_SCHEMA)
     return settled.unionByName(sessions_from_buckets(still_open))
+
+
+# --------------------------------------------------------------------------- distinct listeners per hour
+
+# Sketch size (log2 of its buckets) of the hourly listener counts: 2^12
+# buckets give a relative standard error of about 1.6% (about 3.3% at two
+# standard errors); counts up to a few hundred are kept exactly.
+DEFAULT_LG_CONFIG_K = 12
+
+HOURLY_SKETCH_SCHEMA = T.StructType([T.StructField("play_hour", T.TimestampNTZType()),
+                                     T.StructField("sketch", T.BinaryType())])
+
+
+def _merge_hourly(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("play_hour").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
+def hourly_listeners_log(spark: SparkSession, target: str, group_size: int = DEFAULT_GROUP_SIZE) -> PartialLog:
+    return PartialLog(spark, target, HOURLY_SKETCH_SCHEMA, _merge_hourly, group_size)
+
+
+def hourly_listener_sketches(plays: DataFrame, lg_config_k: int = DEFAULT_LG_CONFIG_K) -> DataFrame:
+    """One sketch of the logged-in listeners per UTC hour of event time
+    (partial aggregation on the map side, one row per hour afterwards)."""
+    return (plays.where(P.logged_in(plays))
+            .groupBy(F.date_trunc("hour", from_epoch_ms("ts")).alias("play_hour"))
+            .agg(F.hll_sketch_agg("userId", lg_config_k).alias("sketch")))
+
+
+def start_hourly_listeners_stream(spark: SparkSession, inbox: str, target: str, checkpoint: str,
+                                  lg_config_k: int = DEFAULT_LG_CONFIG_K, max_files_per_trigger: int | None = None,
+                                  available_now: bool = True, processing_time: str | None = None,
+                                  group_size: int = DEFAULT_GROUP_SIZE) -> StreamingQuery:
+    """Sketch the distinct listening users per hour of event time into ``target``.
+
+    Each batch writes one fixed-size sketch per hour it touches; every
+    ``group_size`` batches the sketches so far are merged per hour into a
+    snapshot, so the stored state is bounded by the hours covered.
+    """
+    rows = read_play_stream(spark, inbox, max_files_per_trigger)
+    plays = rows.where(F.col("page") == "NextSong").select("ts", "userId")
+    log = hourly_listeners_log(spark, target, group_size)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        log.write(hourly_listener_sketches(batch, lg_config_k), batch_id)
+
+    return _start(plays.writeStream.foreachBatch(write), checkpoint, available_now, processing_time)
+
+
+def read_hourly_listeners(spark: SparkSession, target: str) -> DataFrame:
+    """Approximate distinct listeners per hour so far: the union of every
+    batch's sketch of that hour, estimated."""
+    merged = hourly_listeners_log(spark, target).read()
+    return merged.select("play_hour", F.hll_sketch_estimate("sketch").alias("listeners"))

@@ -190,3 +190,26 @@ def test_recommended_state_store_gives_the_same_answer(spark):
     # folder (the default heap store writes .delta files).
     state_files = [f for _, _, fs in os.walk(f"{root}/checkpoint/state") for f in fs]
     assert any(f.endswith(".changelog") for f in state_files)
+
+
+def _exact_hourly_listeners(rows):
+    hours = {}
+    for r in rows:
+        user, page, ts = r[17], r[10], r[15]
+        if page == "NextSong" and user:
+            hour = datetime.datetime(1970, 1, 1) + datetime.timedelta(milliseconds=ts - ts % 3_600_000)
+            hours.setdefault(hour, set()).add(user)
+    return {h: len(u) for h, u in hours.items()}
+
+
+def test_hourly_listeners_stream_counts_late_and_repeated_rows(spark):
+    rows = _rows() + [
+        _row("8", DAY0 + 11 * MIN),                                  # second listener in the first hour
+        _row("8", DAY0 + 11 * MIN, day=datetime.date(2024, 6, 3)),   # delivered again, two days later
+        _row("9", DAY0 + 59 * MIN, day=datetime.date(2024, 6, 3)),   # late row for the first hour
+    ]
+    root = _run(spark, rows, lambda inbox, ck, root: S.start_hourly_listeners_stream(
+        spark, inbox, f"{root}/hourly", ck, group_size=2))
+    got = {r.play_hour: r.listeners for r in S.read_hourly_listeners(spark, f"{root}/hourly").collect()}
+    assert got == _exact_hourly_listeners(rows)
+    assert got[datetime.datetime(2024, 6, 1, 0, 0)] == 3
