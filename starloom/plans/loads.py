@@ -387,7 +387,7 @@ def song_listeners(log: DataFrame, song: str | None = None) -> DataFrame:
     if song is None:
         counts = (log.where((F.col("page") == "NextSong") & F.col("song").isNotNull())
                   .groupBy("song").agg(F.count(F.lit(1)).alias("n")))
-        best = counts.orderBy(F.col("n").desc(), F.col("song").asc()).limit(1).select(F.col("song").alias("__song"))
+        best = counts.orderBy(F.col("n").desc(), F.col("song").asc_nulls_last()).limit(1).select(F.col("song").alias("__song"))
         rows = log.join(F.broadcast(best), F.col("song") == F.col("__song")).drop("__song")
     else:
         rows = log.where(F.col("song") == song)

@@ -265,7 +265,7 @@ def artist_plays(play_rows: DataFrame) -> DataFrame:
 
 def top_artists(play_rows: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most played artists; ties by artist text (binary order)."""
-    ranked = ordering.top_k(artist_plays(play_rows), [F.col("plays").desc(), F.col("artist").asc()], k)
+    ranked = ordering.top_k(artist_plays(play_rows), [F.col("plays").desc(), F.col("artist").asc_nulls_last()], k)
     return ranked.select("rank", "artist", "plays")
 
 

@@ -59,7 +59,7 @@ def _payments(spark, source):
 
 
 def _top(df: DataFrame, key: str, measure: str, k: int) -> DataFrame:
-    return ordering.top_k(df, [F.col(measure).desc(), F.col(key).asc()], k).select("rank", key, measure)
+    return ordering.top_k(df, [F.col(measure).desc(), F.col(key).asc_nulls_last()], k).select("rank", key, measure)
 
 
 def top_movies(pay: DataFrame, k: int = 10) -> DataFrame:

@@ -99,7 +99,7 @@ def ssb_drill(lineitem, orders, customer, supplier, nation, cities=("NATION_1",
     joined = lo.join(cust, F.col("custkey") == F.col("c_custkey")).join(supp, F.col("suppkey") == F.col("s_suppkey"))
     return (joined.groupBy("customer_city", "supplier_city", F.year("orderdate").alias("year"))
             .agg(F.sum(F.col("price") * (F.lit(100) - F.col("discount"))).cast("bigint").alias("revenue"))
-            .orderBy(F.col("year").asc(), F.col("revenue").desc()))
+            .orderBy(F.col("year").asc_nulls_last(), F.col("revenue").desc()))
 
 
 SSB_DRILL_SQL = f"""WITH {LINEORDER_CTE}

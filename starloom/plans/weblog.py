@@ -50,14 +50,14 @@ def top_requests(req: DataFrame, by: str = "host", k: int = 10) -> DataFrame:
     if by not in ("host", "endpoint"):
         raise ValueError("by must be 'host' or 'endpoint'")
     counts = req.groupBy(F.col(by).alias("value")).agg(F.count(F.lit(1)).alias("requests"))
-    return ordering.top_k(counts, [F.col("requests").desc(), F.col("value").asc()], k).select(
+    return ordering.top_k(counts, [F.col("requests").desc(), F.col("value").asc_nulls_last()], k).select(
         "rank", "value", "requests")
 
 
 def largest_responses(req: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` requests with the largest sizes, compared as numbers."""
     return ordering.top_k(req.select("endpoint", "content_size"),
-                          [F.col("content_size").desc(), F.col("endpoint").asc()], k).select(
+                          [F.col("content_size").desc(), F.col("endpoint").asc_nulls_last()], k).select(
         "rank", "endpoint", "content_size")
 
 
