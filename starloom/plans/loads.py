@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.scalars import as_int, hash_key
 from starloom.functions.time import from_epoch_ms
-from starloom.operators.layout import key_lookup, query_table, write_layout
+from starloom.operators.layout import key_lookup, query_table, spread_by_folder, write_layout
 from starloom.operators.merges import first_per_key, last_per_key, surrogate_key, upsert_columns
 from starloom.operators.quality import check_has_rows, check_not_null, gate, table_checks, union_checks
 from starloom.plans import plays as P
@@ -44,14 +44,16 @@ def build_play_lake(spark: SparkSession, log: DataFrame, catalog: DataFrame, tar
     try:
         # Songs are partitioned by year and artist, so there are many small
         # folders; hashing rows on those columns first makes one task write
-        # each folder, one file per folder instead of one per task.  The
+        # each folder, one file per folder instead of one per task, and a
+        # folder larger than a file's worth of rows is salted over several
+        # tasks, so a hot artist does not land on one writer.  The
         # partition count is given explicitly: adaptive execution would
         # otherwise merge the (small) shuffle output into a few tasks and
         # write thousands of folders one after another.  Plays, with only a
         # few month folders, are not repartitioned that way (a month would
         # land in one task).
         writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        songs = P.dim_songs(catalog).repartition(writers, "year", "artist_id")
+        songs = spread_by_folder(P.dim_songs(catalog), ["year", "artist_id"], writers, salt_of="song_id")
         write_parquet(songs, f"{target}/songs", ["year", "artist_id"])
         write_parquet(P.dim_artists(catalog), f"{target}/artists")
         write_parquet(P.dim_users(play_rows), f"{target}/users")
