@@ -31,7 +31,7 @@ from starloom.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces that a task remembers before it starts afresh.
-MOST_PIECES = 400_000
+MOST_PIECES = 800_000
 NEVER = 1 << 40
 
 
@@ -41,7 +41,12 @@ class Vocabulary:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.longest = max(map(len, ranks))
+        # Lengths of the tokens that end in given three bytes.
+        lengths: dict[bytes, set[int]] = {}
+        for token in ranks:
+            if len(token) > 2:
+                lengths.setdefault(token[-3:], {1, 2}).add(len(token))
+        self.lengths = {end: sorted(found, reverse=True) for end, found in lengths.items()}
         self.merged = {}  # (left, right) -> token
         # For each token what stands at its right and left edge as it is built:
         # (part, rank of the merge that takes the part up).
@@ -71,7 +76,7 @@ class Vocabulary:
     def may_follow(self, left: int, right: int) -> bool:
         known = self.follows.get((left, right))
         if known is None:
-            if len(self.follows) > 2_000_000:
+            if len(self.follows) > 1_000_000:
                 self.follows.clear()
             known = self.follows[left, right] = self._stay_apart(left, right)
         return known
@@ -85,13 +90,14 @@ class PrefixTable:
         self.append(data)
 
     def append(self, more: bytes) -> None:
-        ranks, follow, longest, last = (self.vocabulary.ranks, self.vocabulary.may_follow, self.vocabulary.longest,
-                                        self.last)
+        ranks, follow, lengths = self.vocabulary.ranks, self.vocabulary.may_follow, self.vocabulary.lengths
+        last = self.last
         begin = len(self.data)
         self.data = data = self.data + more
         for end in range(begin + 1, len(data) + 1):
-            for start in range(max(0, end - longest), end):
-                token = ranks.get(data[start:end])
+            for length in lengths.get(data[max(0, end - 3):end], (2, 1)):
+                start = end - length
+                token = ranks.get(data[start:end]) if start >= 0 else None
                 if token is not None and (not start or follow(last[start], token)):
                     last.append(token)
                     break
@@ -99,7 +105,7 @@ class PrefixTable:
                 raise ValueError("the vocabulary lacks single bytes")
 
     def edit(self, start: int, end: int, new: bytes) -> None:
-        """Replace data[start:end]; entries before ``start`` are kept."""
+        """Replace data[start:end]; entries up to ``start`` are kept."""
         rest = new + self.data[end:]
         self.data = self.data[:start]
         del self.last[start + 1:]
@@ -158,20 +164,24 @@ class Encoder:
         self.find = split_pattern().findall
         self.bytes_of = [self.vocabulary.tokens.get(i, b"") for i in range(max(self.vocabulary.tokens) + 1)]
 
-    def _piece(self, piece: str) -> bytes:
-        data = piece.encode()
-        whole = self.vocabulary.ranks.get(data)
-        tokens = [whole] if whole is not None else PrefixTable(self.vocabulary, data).tokens()
-        ids = np.array(tokens, "<u4").tobytes()
-        if len(piece) < 64:
-            self.pieces[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces in order, so that each starts from the prefix
+        table of the one before and only its own ending is worked out."""
+        table = PrefixTable(self.vocabulary)
+        for piece in sorted(pieces):
+            data = piece.encode()
+            whole = self.vocabulary.ranks.get(data)
+            if whole is None:
+                same = len(os.path.commonprefix((table.data, data)))
+                table.edit(same, len(table.data), data[same:])
+            self.pieces[piece] = np.array([whole] if whole is not None else table.tokens(), "<u4").tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
         if len(self.pieces) > MOST_PIECES:
             self.pieces.clear()
-        known = self.pieces.get
-        return b"".join([known(piece) or self._piece(piece) for piece in self.find(text)])
+        found = [self.find(text) for text in texts]
+        self._learn(list(set().union(*found).difference(self.pieces)))
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in found]
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -194,7 +204,7 @@ def encode_documents(docs: DataFrame, ranks_path: str | None = None) -> DataFram
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [encoder.encode(text or "") for text in part.column(1).to_pylist()]
+                ids = encoder.encode([text or "" for text in part.column(1).to_pylist()])
                 yield pa.record_batch([part.column(0), pa.array(ids, pa.binary()),
                                        pa.array(map(encoder.decode, ids), pa.binary())], ["doc_id", "ids", "decoded"])
 
