@@ -75,7 +75,7 @@ def apportion(units: DataFrame, group: list[str], key: str, votes: str, seats: s
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
-                block_words: int = 16, shard_words: int = 5_000_000, seed: int = 7) -> DataFrame:
+                block_words: int = 16, shard_words: int = 500_000, seed: int = 7) -> DataFrame:
     """Words taken from each document: doc_id, size, source_size, target, taken.
 
     Only (doc_id, source, size) is kept after the one pass over the texts.
