@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE = 0x9E3779B97F4A7C15
 WRAP = 2**64
 
 
@@ -23,30 +23,36 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _powers_of(base: int, length: int) -> np.ndarray:
+    powers = np.full(length, base, np.uint64)
+    powers[0] = 1
+    return np.cumprod(powers)
+
+
 class ByteHash:
     """Substring hashes of ``data`` (uint8)."""
 
-    _powers = np.ones(1, np.uint64)
+    # Powers of BASE and of its inverse; grown as needed, shared by all.
+    _powers = _inverse = np.ones(1, np.uint64)
 
     def __init__(self, data: np.ndarray):
         self.size = len(data)
         if len(ByteHash._powers) <= self.size:
-            powers = np.full(self.size + self.size // 4 + 2, BASE, np.uint64)
-            powers[0] = 1
-            ByteHash._powers = np.cumprod(powers)
-        self.powers = ByteHash._powers
+            length = self.size + self.size // 4 + 2
+            ByteHash._powers, ByteHash._inverse = (_powers_of(base, length) for base in (BASE, pow(BASE, -1, WRAP)))
+        self.inverse = ByteHash._inverse
         self.sums = np.zeros(self.size + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.powers[:self.size], out=self.sums[1:])
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * ByteHash._powers[:self.size], out=self.sums[1:])
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hash of data[start:end], equal for equal bytes wherever they lie."""
-        return mix((self.sums[end] - self.sums[start]) * self.powers[self.size - start])
+        """Hash of data[start:end]; equal bytes have equal hashes in any buffer."""
+        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
 
     def windows(self, length: int) -> np.ndarray:
         """Hashes of all windows of ``length`` bytes."""
         count = max(0, self.size - length + 1)
         difference = self.sums[length:length + count] - self.sums[:count]
-        return mix(difference * self.powers[self.size - count + 1:self.size + 1][::-1])
+        return mix(difference * self.inverse[:count])
 
 
 def text_buffers(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:

@@ -66,7 +66,7 @@ def _segments(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.nd
     part = (middle - start) // half
     core = middle - part * half
     new = np.ones(len(start), bool)
-    new[1:] = (core[1:] != core[:-1]) | (start[1:] != start[:-1] + 1)
+    new[1:] = (middle[1:] != middle[:-1]) | (part[1:] != part[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(start)))
     begin, core, part = start[first], core[first], part[first]
