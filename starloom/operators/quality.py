@@ -83,15 +83,25 @@ def check_types(df: DataFrame, table: str, spec: Mapping[str, str], lengths: Map
 
 
 def check_expected(df_values: Mapping[str, tuple[DataFrame, object]]) -> DataFrame:
-    """Each query's first cell must equal its expected value (NULL-safe)."""
+    """Each query's first cell must equal its expected value: text, a number
+    or NULL.  A query without rows fails.  Observed and expected are text."""
     parts = []
     for name, (frame, expected) in df_values.items():
-        first = frame.limit(1).select(F.col(frame.columns[0]).cast("bigint").alias("v"))
-        parts.append(first.select(_row(name, name, F.col("v"), int(expected)).alias("r")).select("r.*"))
+        value = F.col(frame.columns[0])
+        number = isinstance(expected, (int, float)) and not isinstance(expected, bool)
+        wanted = F.lit(None if expected is None else float(expected) if number else str(expected))
+        equal = value.try_cast("double" if number else "string").eqNullSafe(wanted)
+        parts.append(frame.limit(1).agg(F.first(value.cast("string")).alias("observed"), F.first(equal).alias("equal")).select(
+            F.lit(name).alias("check"), F.lit(name).alias("table"), "observed",
+            F.lit(None if expected is None else str(expected)).cast("string").alias("expected"),
+            F.coalesce("equal", F.lit(False)).alias("passed")))
     return union_checks(parts)
 
 
 def union_checks(parts: Sequence[DataFrame]) -> DataFrame:
+    """All checks' rows; counts become text beside checks that report text."""
+    if any(dict(p.dtypes)["observed"] == "string" for p in parts):
+        parts = [p.withColumns({c: F.col(c).cast("string") for c in ("observed", "expected")}) for p in parts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.time import from_epoch_s
+
 # Common Log Format: host, identity, user, [time], "method path [protocol]",
 # status, size; anything after the size (referrer, agent) is ignored.
 ACCESS_LOG_PATTERN = (
@@ -21,28 +23,33 @@ ACCESS_LOG_COLUMNS = ["host", "client_identd", "user_id", "ts", "method", "endpo
 def parse_access_log(lines: DataFrame, column: str = "value") -> DataFrame:
     """Split Common Log Format lines into typed fields.
 
-    Adds ``is_valid``; invalid lines keep NULL fields.  The written local
+    Adds ``is_valid``; invalid lines, among them those with an impossible date
+    or a size beyond 64 bits, keep NULL fields.  The written local
     time is converted to UTC by its offset without the session time zone.
     A size of ``-`` becomes 0.
     """
     v = F.col(column)
-    valid = v.rlike(ACCESS_LOG_PATTERN)
+    matches = v.rlike(ACCESS_LOG_PATTERN)
+    part = lambda i: F.regexp_extract(v, ACCESS_LOG_PATTERN, i)
+    # Read with its offset, a date gives an instant whatever the session's
+    # zone; a date that doesn't exist gives NULL.
+    written = F.when(matches, F.try_to_timestamp(F.concat(part(4), F.lit(" "), part(5), part(6), part(7)),
+                                                 F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+    size = F.when(matches, F.when(part(12) == "-", F.lit("0")).otherwise(part(12))).try_cast("bigint")
+    valid = written.isNotNull() & size.isNotNull()
 
     def g(i: int) -> Column:
-        return F.when(valid, F.regexp_extract(v, ACCESS_LOG_PATTERN, i))
+        return F.when(valid, part(i))
 
-    local = F.to_timestamp_ntz(g(4), F.lit("dd/MMM/yyyy:HH:mm:ss"))
-    offset_min = (g(6).cast("int") * 60 + g(7).cast("int")) * F.when(g(5) == "-", -1).otherwise(1)
-    size = g(12)
     return lines.select(
         v.alias("line"),
         valid.alias("is_valid"),
         g(1).alias("host"), g(2).alias("client_identd"), g(3).alias("user_id"),
-        F.timestamp_add("MINUTE", -offset_min, local).alias("ts"),
+        F.when(valid, from_epoch_s(F.unix_seconds(written))).alias("ts"),
         g(8).alias("method"), g(9).alias("endpoint"),
         F.when(valid & (g(10) != ""), g(10)).alias("protocol"),
         g(11).cast("int").alias("response_code"),
-        F.when(size == "-", F.lit(0).cast("bigint")).otherwise(size.cast("bigint")).alias("content_size"),
+        F.when(valid, size).alias("content_size"),
     )
 
 

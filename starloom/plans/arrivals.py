@@ -24,7 +24,7 @@ from starloom.operators.quality import (check_foreign_key, check_primary_key, ga
                                         union_checks)
 from starloom.operators.text import parse_code_book, split_place
 from starloom.operators.windows import last_n_per_group
-from starloom.session import new_run_dir
+from starloom.session import new_run_dir, new_version
 from starloom.sources.tables import read_table
 
 # Code-book sections (counted from 0) and the code tables they define.
@@ -271,8 +271,8 @@ MART_TABLES = ("countries", "travel_modes", "visa", "states", "ports", "fact_arr
 
 def build_arrivals_mart(spark: SparkSession, source: str, target: str) -> dict[str, DataFrame]:
     """Load the arrivals mart under ``target``: five code tables, the fact and
-    two side tables.  Every table is replaced, so a rerun gives the same
-    content.  Code-table keys must be unique and not NULL (the load fails
+    two side tables.  Each load is a new version that replaces the one before
+    as a whole, so a rerun gives the same content.  Code-table keys must be unique and not NULL (the load fails
     otherwise); fact codes missing from their code tables are reported in
     the ``fact_code_report`` table.
     """
@@ -289,6 +289,7 @@ def build_arrivals_mart(spark: SparkSession, source: str, target: str) -> dict[s
         "demographics": dim_demographics(read_table(spark, source, "city_demographics")),
         "temperatures": dim_temperatures(read_table(spark, source, "city_temperatures")),
     }
+    target = new_version(target)
     for name in MART_TABLES:
         tables[name].write.mode("errorifexists").parquet(f"{target}/{name}")
     written = {name: spark.read.parquet(f"{target}/{name}") for name in MART_TABLES}

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from starloom.operators.layout import key_lookup, query_table, spread_by_folder,
 from starloom.operators.merges import first_per_key, last_per_key, surrogate_key, upsert_columns
 from starloom.operators.quality import check_has_rows, check_not_null, gate, table_checks, union_checks
 from starloom.plans import plays as P
-from starloom.session import new_run_dir
+from starloom.session import new_run_dir, new_version
 from starloom.sources.files import consolidate_csv, write_parquet
 from starloom.sources.store import StepStore, path_exists
 from starloom.sources.tables import read_table
@@ -37,9 +38,11 @@ def build_play_lake(spark: SparkSession, log: DataFrame, catalog: DataFrame, tar
     the tables read back.
 
     songs are partitioned by year and artist, time and songplays by year
-    and month; every table is overwritten, so a rerun gives the same lake.
+    and month.  Each load is a new version below ``target`` that replaces the
+    one before as a whole, so a rerun gives the same lake.
     The distinct plays feed three tables and are cached for the run.
     """
+    target = new_version(target)
     play_rows = P.plays(log).persist()
     try:
         # Songs are partitioned by year and artist, so there are many small
@@ -84,9 +87,18 @@ def run_play_lake_build(spark: SparkSession, source: str) -> DataFrame:
 def warehouse_fact(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """The keyed fact: songplay_id is the MD5 of session id and start second,
     so a reload produces the same ids."""
-    fact = P.songplays(play_rows, catalog)
+    return _hashed_fact(play_rows, catalog).select("songplay_id", *P.FACT_COLUMNS)
+
+
+def _hashed_fact(play_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The fact with ``event_hash``, which tells plays apart that share a
+    session and second."""
+    event = F.md5(F.to_json(F.struct(*P.EVENT_COLUMNS)))
+    fact = P.match_catalog(P.play_rows_with_keys(play_rows.withColumn("event_hash", event)), catalog).select(
+        "event_hash", "start_time", "user_id", "level", "song_id", "artist_id", F.col("sessionId").alias("session_id"),
+        "location", F.col("userAgent").alias("user_agent"))
     key = hash_key(F.col("session_id"), F.date_format("start_time", "yyyy-MM-dd HH:mm:ss"))
-    return fact.select(key.alias("songplay_id"), *P.FACT_COLUMNS)
+    return fact.select(key.alias("songplay_id"), *P.FACT_COLUMNS, "event_hash")
 
 
 def warehouse_users(play_rows: DataFrame) -> DataFrame:
@@ -101,8 +113,8 @@ def load_play_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     stored, replace the four dimensions, then gate on quality checks.
 
     Each load is a new committed step of a ``StepStore``: the fact step
-    holds only plays whose id is not stored yet, so rerunning the same input
-    adds nothing; dimension steps are whole replacements.  The checks run
+    holds only plays whose event is not stored yet, so rerunning the same
+    input adds nothing and a new play of a known session and second is kept; dimension steps are whole replacements.  The checks run
     on the written tables, and a failure raises after the report is
     written.
     """
@@ -125,9 +137,9 @@ def load_play_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame,
                                 T.StructField("session_id", T.LongType()), T.StructField("location", T.StringType()),
                                 T.StructField("user_agent", T.StringType())])
     stored = store.read("songplays", fact_schema)
-    batch = warehouse_fact(play_rows, catalog)
-    fresh = batch.join(stored.select("songplay_id").distinct(), "songplay_id", "left_anti")
-    store.write("songplays", step, attempt, fresh.select(*SONGPLAY_COLUMNS))
+    known = store.read("songplays", T.StructType([T.StructField("event_hash", T.StringType())])).distinct()
+    fresh = _hashed_fact(play_rows, catalog).join(known, "event_hash", "left_anti")
+    store.write("songplays", step, attempt, fresh.select(*SONGPLAY_COLUMNS, "event_hash"))
     dims = {"users": warehouse_users(play_rows), "songs": P.dim_songs(catalog), "artists": P.dim_artists(catalog),
             "time": P.dim_time(play_rows)}
     try:
@@ -139,7 +151,7 @@ def load_play_warehouse(spark: SparkSession, log: DataFrame, catalog: DataFrame,
     def written(name):
         return spark.read.parquet(f"{target}/{name}/step={step}/attempt={attempt}")
 
-    fact_all = stored.unionByName(written("songplays"))
+    fact_all = stored.unionByName(written("songplays").select(*SONGPLAY_COLUMNS))
     tables = {"songplays": fact_all, **{n: written(n) for n in dims}}
     report = union_checks([
         *[check_has_rows(df, name) for name, df in tables.items()],
@@ -210,12 +222,12 @@ def load_star_incrementally(spark: SparkSession, log: DataFrame, catalog: DataFr
         users = upsert_columns(store.read("users", USERS_SCHEMA, latest_only=True), batch_users, ["user_id"],
                                ["level"], order)
         store.write("users", step, attempt, users)
-        if step == 1:
-            songs = P.dim_songs(catalog)
-            store.write("songs", step, attempt, first_per_key(songs, ["song_id"], ["title", "artist_id", "year", "duration"]))
-            artists = P.dim_artists(catalog)
-            store.write("artists", step, attempt,
-                        first_per_key(artists, ["artist_id"], ["name", "location", "latitude", "longitude"]))
+        songs = first_per_key(P.dim_songs(catalog), ["song_id"], ["title", "artist_id", "year", "duration"])
+        store.write("songs", step, attempt,
+                    songs.join(store.read("songs", song_schema).select("song_id"), "song_id", "left_anti"))
+        artists = first_per_key(P.dim_artists(catalog), ["artist_id"], ["name", "location", "latitude", "longitude"])
+        store.write("artists", step, attempt,
+                    artists.join(store.read("artists", artist_schema).select("artist_id"), "artist_id", "left_anti"))
         play_rows = rows.select(*P.EVENT_COLUMNS, "file_date")
         times = P.dim_time(play_rows).join(store.read("time", time_schema).select("start_time"), "start_time", "left_anti")
         store.write("time", step, attempt, times)
@@ -308,6 +320,11 @@ def backfill_months(log: DataFrame, catalog: DataFrame, target: str, first: str
     attempt = uuid.uuid4().hex
     start = F.lit(f"{first}-01").cast("date")
     end = F.add_months(F.lit(f"{last}-01").cast("date"), 1)
+    # Bounds on the raw epoch reach the scan, so a month reads that month.
+    year, month = map(int, last.split("-"))
+    after = f"{year + month // 12}-{month % 12 + 1:02d}"
+    since, until = (int(datetime.fromisoformat(f"{m}-01T00:00:00+00:00").timestamp() * 1000) for m in (first, after))
+    log = log.where((F.col("ts") >= since) & (F.col("ts") < until))
     fact = P.songplays(P.plays(log), catalog)
     in_range = (F.to_date("start_time") >= start) & (F.to_date("start_time") < end)
     fact = fact.where(in_range).withColumns({"year": F.year("start_time"), "month": F.month("start_time")})
@@ -348,7 +365,9 @@ def keyed_table(log: DataFrame, name: str) -> DataFrame:
 
 def write_session_tables(log: DataFrame, target: str, buckets: int | None = None) -> dict[str, DataFrame]:
     """Write the three keyed tables, each bucketed on its partition key and
-    sorted by its clustering columns; a rerun replaces rows."""
+    sorted by its clustering columns.  Each load is a new version of all
+    three, so a rerun replaces rows."""
+    target = new_version(target)
     out = {}
     for name, (partition, clustering, _) in KEYED_TABLES.items():
         out[name] = query_table(keyed_table(log, name), f"{target}/{name}", partition, clustering, buckets)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/starloom/{job}/{uuid.uuid4().hex}"
 
 
+def new_version(target: str) -> str:
+    """A fresh folder below ``target`` for one more load of it.
+
+    A load replaces a table by writing a new version beside the earlier ones,
+    which readers may still use and which nothing here removes.  Names sort by
+    time; ``starloom.sources.files.current_version`` finds the newest.
+    """
+    return f"{target.rstrip('/')}/version={time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint()`` use the configured shared folder."""
     if not spark.sparkContext.getCheckpointDir():
