@@ -122,7 +122,7 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     was taken.  Columns are those of ``docs``.
     """
     copies = mix_sources(docs, **options).select(
-        F.col("doc_id").alias("taken_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")) \
+        F.col("doc_id").alias("taken_id"), F.round(F.try_divide("taken", "size")).cast("int").alias("copies")) \
         .where("copies > 0")
     return docs.join(copies, F.col("doc_id") == F.col("taken_id")) \
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[docs[c] for c in docs.columns])

@@ -114,6 +114,8 @@ def test_source_mixing(spark, odd_docs):
         assert abs(sum(r.taken for r in own) - own[0].target) <= 16
     assert taken == rows(source_mixing.mix_sources(docs))
     assert source_mixing.mix_sources(odd_docs).count() == len(ODD)
+    repeated = source_mixing.repeat_documents(odd_docs)
+    assert repeated.columns == odd_docs.columns and repeated.where("text IS NULL OR text = ''").count() == 0
     assert source_mixing.mix_sources(odd_docs.where("false")).count() == 0
 
 
