@@ -61,32 +61,61 @@ def word_count(df: DataFrame, column: str, pattern: str = " ") -> DataFrame:
     return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+# Words that titles often capitalize without naming anything, by tag.  Words
+# that are common names too (Will, May) are left out.
+FUNCTION_WORDS = {
+    "WRB": ("how", "when", "where", "why"),
+    "WP": ("what", "which", "who", "whom", "whose"),
+    "DT": ("a", "all", "an", "any", "every", "no", "some", "that", "the", "these", "this", "those"),
+    "PRP": ("he", "her", "his", "i", "it", "its", "me", "my", "our", "she", "their", "they", "us", "we", "you", "your"),
+    "IN": ("about", "after", "at", "before", "by", "for", "from", "if", "in", "into", "of", "on", "since", "to", "with"),
+    "CC": ("and", "but", "nor", "or", "so", "yet"),
+    "VB": ("am", "are", "ask", "be", "can", "could", "did", "do", "does", "has", "have", "is", "let", "should", "was",
+           "were", "would"),
+}
+
+# Abbreviations of whole phrases that forum titles open with.
+PHRASE_ABBREVIATIONS = ("AMA", "DAE", "ELI5", "FYI", "IMHO", "IMO", "LPT", "PSA", "TIFU", "TIL", "TLDR", "WIP")
+
+
+def _without_edges(word: Column) -> Column:
+    """A token without the punctuation around it; initials such as ``U.S.``
+    and tokens of nothing but punctuation stay as they are."""
+    bare = F.regexp_replace(word, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", "")
+    return F.when(word.rlike(r"^(\p{L}\.){2,}$") | (bare == ""), word).otherwise(bare)
+
+
+def _tag_by_shape(word: Column) -> Column:
+    tag = F.when(word.isin(*PHRASE_ABBREVIATIONS), "UH")
+    for name, words in FUNCTION_WORDS.items():
+        tag = tag.when(word.isin(*words, *(w.capitalize() for w in words)), name)
+    return (tag.when(word.rlike(r"^\p{Lu}[\p{L}'\-]*s$") & (F.length(word) > 3), "NNPS")
+            .when(word.rlike(r"^\p{Lu}[\p{L}'\-.]*$"), "NNP")
+            .when(word.rlike(r"^[\d.,]+$"), "CD")
+            .when(word.rlike(r"^\p{L}"), "NN")
+            .otherwise("SYM"))
+
+
 def tag_tokens(df: DataFrame, id_column: str, column: str, lexicon: DataFrame | None = None) -> DataFrame:
     """Add ``pos``: an array of (position, word, tag) for the whitespace
-    tokens of ``column``.
-
-    Tags come from ``lexicon`` (columns ``word``, ``tag``) where it knows the
-    lower-cased word; other words are tagged by shape: capitalized words
-    ``NNP`` (``NNPS`` when they end in a plural 's'), numbers ``CD``, other
-    words ``NN``, punctuation ``SYM``.  The lexicon's size grows with the
-    vocabulary, not with the posts, so the join strategy is left to Spark.
+    tokens of ``column``, without the punctuation around them.
+
+    Function words and phrase abbreviations have their own tags.  Other words
+    are tagged by shape: capitalized words ``NNP`` (``NNPS`` when they end in
+    a plural 's'), numbers ``CD``, other words ``NN``, punctuation ``SYM``.
+    All of this happens within the row.  A ``lexicon`` (columns ``word``,
+    ``tag``) overrides the tag of the lower-cased words that it knows; its
+    size grows with the vocabulary, so the join strategy is left to Spark.
     """
-    tokens = df.select(id_column, F.posexplode(F.split(F.trim(F.col(column)), r"\s+")).alias("position", "word"))
-    tokens = tokens.where(F.col("word") != "")
-    shape = (F.when(F.col("word").rlike(r"^\p{Lu}[\p{L}'\-]*s$") & (F.length("word") > 3), "NNPS")
-             .when(F.col("word").rlike(r"^\p{Lu}[\p{L}'\-.]*$"), "NNP")
-             .when(F.col("word").rlike(r"^[\d.,]+$"), "CD")
-             .when(F.col("word").rlike(r"^\p{L}"), "NN")
-             .otherwise("SYM"))
-    if lexicon is not None:
-        lex = lexicon.select(F.lower("word").alias("__w"), F.col("tag").alias("__tag")).dropDuplicates(["__w"])
-        tokens = tokens.join(lex, F.lower("word") == F.col("__w"), "left")
-        tag = F.coalesce(F.col("__tag"), shape)
-    else:
-        tag = shape
-    tagged = tokens.select(id_column, F.struct("position", "word", tag.alias("tag")).alias("t"))
-    grouped = tagged.groupBy(id_column).agg(F.sort_array(F.collect_list("t")).alias("pos"))
-    return df.join(grouped, id_column, "left")
+    words = F.transform(F.filter(F.split(F.col(column), r"\s+"), lambda w: w != ""), _without_edges)
+    tagged = df.withColumn("pos", F.transform(words, lambda w, i: F.struct(
+        i.alias("position"), w.alias("word"), _tag_by_shape(w).alias("tag"))))
+    if lexicon is None:
+        return tagged
+    lex = lexicon.select(F.lower("word").alias("__w"), F.col("tag").alias("__tag")).dropDuplicates(["__w"])
+    tokens = tagged.select(id_column, F.explode("pos").alias("t")).join(lex, F.lower("t.word") == F.col("__w"), "left")
+    token = F.struct("t.position", "t.word", F.coalesce("__tag", "t.tag").alias("tag"))
+    return df.join(tokens.groupBy(id_column).agg(F.sort_array(F.collect_list(token)).alias("pos")), id_column, "left")
 
 
 def proper_noun_counts(annotated: DataFrame) -> DataFrame:

@@ -45,6 +45,14 @@ def code_tables(label_lines: DataFrame) -> DataFrame:
     return parse_code_book(label_lines, CODE_SECTIONS)
 
 
+def write_code_tables(codes: DataFrame, target: str) -> DataFrame:
+    """Write one code table per section, each to its own ``section=<name>``
+    folder in a new version of ``target``, and read them back together."""
+    target = new_version(target)
+    codes.repartition("section").write.partitionBy("section").parquet(target)
+    return codes.sparkSession.read.schema(codes.schema).parquet(target).select(*codes.columns)
+
+
 def section(codes: DataFrame, name: str) -> DataFrame:
     return codes.where(F.col("section") == name)
 
@@ -410,7 +418,7 @@ def _codes(spark, source):
 
 
 def run_code_label_parse(spark: SparkSession, source: str) -> DataFrame:
-    return _codes(spark, source)
+    return write_code_tables(_codes(spark, source), new_run_dir(spark, "code_tables"))
 
 
 def run_port_place_split(spark: SparkSession, source: str) -> DataFrame:

@@ -53,6 +53,16 @@ def test_code_book_quirks(spark):
     assert states["TX"].state == "Texas" and states["TX"].total is None
 
 
+def test_one_code_table_per_section(spark, tmp_path):
+    codes = spark.createDataFrame([("visa", "1", 1, "Business"), ("visa", "2", 2, "Pleasure"), ("states", "TX", None, "TEXAS")],
+                                  "section string, code string, code_int int, label string")
+    for _ in range(2):  # a second load replaces the first
+        assert sorted(map(tuple, A.write_code_tables(codes, str(tmp_path)).collect()), key=str) \
+            == sorted(map(tuple, codes.collect()), key=str)
+    newest = max(tmp_path.iterdir())
+    assert {p.name for p in newest.iterdir() if p.is_dir()} == {"section=visa", "section=states"}
+
+
 def test_port_split_rules(spark):
     # Made-up port labels covering each split rule.
     lines = ["h", "", "a", "", "b", "", "c", "", "ports",

@@ -70,3 +70,12 @@ def test_proper_nouns_counted(spark):
                                    Row(kind="t3", data=Row(id="2", title="Bob likes tea"))])
     got = {r.word: r["count"] for r in PO.post_noun_extract(posts).collect()}
     assert got == {"Alice": 1, "Bob": 2, "Paris": 1}
+
+
+def test_proper_nouns_leave_out_function_words(spark):
+    # Made-up post titles with punctuation and words that only open a title.
+    titles = ["Why does Paris, sleep?", "TIL (Paris) has cats", "Ask: U.S. rain", "", None]
+    posts = spark.createDataFrame([(("t" + str(i), t),) for i, t in enumerate(titles)], "data struct<id: string, title: string>")
+    assert {r.word: r["count"] for r in PO.post_noun_extract(posts).collect()} == {"Paris": 2, "U.S.": 1}
+    lexicon = spark.createDataFrame([("cats", "NNPS"), ("paris", "NN")], "word string, tag string")
+    assert {r.word: r["count"] for r in PO.post_noun_extract(posts, lexicon).collect()} == {"cats": 1, "U.S.": 1}
