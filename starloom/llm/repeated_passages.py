@@ -6,6 +6,11 @@ smallest hash among its short substrings), so equal strings have equal keys.
 Neighbouring strings with one key travel as one segment; segments that are
 equal are sorted once, with the number of their copies.
 
+A passage that very many texts share gives one key many different segments.
+Such segments are cut again into narrower ones, whose keys take in more of each
+string, so they part by what surrounds the passage; the narrowest hold a single
+string each.  No task therefore sorts more than a bounded number under one key.
+
 In a task the segments' suffixes are put in order by two-stage sorting: only
 suffixes smaller than their successors are sorted directly, the others follow
 from them by scanning the buckets of first bytes.  Neighbours in that order
@@ -18,7 +23,7 @@ than ``doc_id`` and ``text`` are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +39,8 @@ LENGTH = 400
 END = 255
 #: Bytes of segments sorted at once, more only if they share a key.
 BATCH = 1 << 21
+#: Different segments under one key that are sorted together.
+CROWD = 100
 #: Bytes of a text that are looked at together.
 PIECE = 1 << 22
 
@@ -49,12 +56,17 @@ def _least_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], onward[width - 1:width - 1 + count])
 
 
+def _reach(length: int) -> int:
+    """At most so many neighbouring strings share a segment."""
+    return -(-(length - max(1, length // 6) + 1) // 2)
+
+
 def _segments(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Text number, key, content, first string and number of strings of each
-    segment of a buffer of texts."""
+    """Text number, key, content, first string, number of strings and offset
+    of the shared stretch of each segment of a buffer of texts."""
     gram = max(1, length // 6)
+    half = _reach(length)
     width = length - gram + 1
-    half = -(-width // 2)
     hashes = ByteHash(data)
     grams = hashes.windows(gram)
     place = np.arange(len(grams), dtype=np.uint64)
@@ -73,11 +85,12 @@ def _segments(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.nd
     key = hashes.of(core, core + length - half + 1) ^ mix(part.astype(np.uint64))
     content = hashes.of(begin, begin + count + length - 1) ^ mix((core - begin).astype(np.uint64) * np.uint64(4096)
                                                                 + count.astype(np.uint64))
-    return text[begin], key.view(np.int64), content.view(np.int64), begin - offsets[text[begin]], count
+    return text[begin], key.view(np.int64), content.view(np.int64), begin - offsets[text[begin]], count, core - begin
 
 
 def segments(docs: DataFrame, length: int) -> DataFrame:
-    """doc_id, key, content, first (byte offset) and count of all segments."""
+    """doc_id, key, content, first (byte offset), count, and core (where the
+    stretch that all its strings share begins) of all segments."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy()
@@ -88,13 +101,13 @@ def segments(docs: DataFrame, length: int) -> DataFrame:
                     if len(piece) < length:
                         continue
                     bounds = np.array([0, len(piece)]) if len(data) > 2 * PIECE else offsets
-                    text, key, content, first, count = _segments(bounds, piece, length)
+                    text, key, content, first, count, core = _segments(bounds, piece, length)
                     yield pa.record_batch([pa.array(ids[row + text]), pa.array(key), pa.array(content),
-                                           pa.array(first + at), pa.array(count.astype(np.int32))],
-                                          ["doc_id", "key", "content", "first", "count"])
+                                           pa.array(first + at), pa.array(count.astype(np.int32)), pa.array(core.astype(np.int32))],
+                                          ["doc_id", "key", "content", "first", "count", "core"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length) \
-        .mapInArrow(cut, "doc_id long, key long, content long, first long, count int")
+        .mapInArrow(cut, "doc_id long, key long, content long, first long, count int, core int")
 
 
 def _sorted_directly(words: np.ndarray, hashes: ByteHash, starts: np.ndarray, depth: int) -> np.ndarray:
@@ -236,35 +249,77 @@ def _sorted_segments(length: int):
     return search
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """doc_id, from, to: byte spans covered by repeated strings; they may
-    overlap."""
-    ensure_checkpoint_dir(docs.sparkSession)
-    cut = segments(docs, length).checkpoint()
+def _narrower(rows: DataFrame, width: int, length: int) -> DataFrame:
+    """Segments cut into ones of at most ``width`` strings.  ``whole_key`` and
+    ``whole_content`` name the segment that each comes from, ``at`` its place
+    there."""
+    back = F.col("core") - F.col("turn") * width
+    pieces = rows.withColumn("turn", F.explode(F.sequence(
+        F.floor((F.col("core") - F.col("count") + 1) / width).cast("int"), F.floor(F.col("core") / width).cast("int")))) \
+        .withColumn("at", F.greatest(F.lit(0), back - width + 1)) \
+        .withColumn("strings", F.least("count", back + 1) - F.col("at"))
+    return pieces.select(
+        F.col("key").alias("whole_key"), F.col("content").alias("whole_content"), "at",
+        F.xxhash64("key", "turn", F.substring("bytes", back + 1, F.lit(length - width + 1))).alias("key"),
+        F.xxhash64(F.substring("bytes", F.col("at") + 1, F.col("strings") + length - 1), "strings", back - F.col("at"))
+        .alias("content"), F.col("strings").alias("count"), (back - F.col("at")).alias("core"))
+
+
+def _repeated_runs(cut: DataFrame, place: list[str], with_bytes: Callable[[DataFrame], DataFrame], length: int,
+                   crowd: int, widths: tuple[int, ...]) -> DataFrame:
+    """key, content, from, to: runs of repeated strings in the segments of
+    ``cut``.  ``with_bytes`` adds the bytes of segments, found by ``place``;
+    segments under crowded keys are cut again to each of ``widths``."""
     distinct = cut.groupBy("key", "content").agg(F.count(F.lit(1)).alias("copies"),
-                                                 F.min(F.struct("doc_id", "first", "count")).alias("one"))
+                                                 F.min(F.struct(*place, "count", "core")).alias("one"))
+    # A segment with copies is repeated from end to end; it still goes on
+    # where others share its key, as their neighbour.
+    if not widths:  # one string each: whatever shares a key is equal
+        return distinct.where("copies > 1").select("key", "content", F.lit(0).cast("long").alias("from"),
+                                                   F.col("one.count").cast("long").alias("to"))
     kinds = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("copies").alias("most"))
     shared = distinct.join(kinds.where("kinds > 1 OR most > 1"), "key") \
         .select("key", "content", "copies", "kinds", "one.*").checkpoint()
-    # A segment with copies is repeated from end to end; it is still sorted
-    # where others share its key, as their neighbour.
     whole = shared.where("copies > 1").select("key", "content", F.lit(0).cast("long").alias("from"),
                                               F.col("count").cast("long").alias("to"))
-    texts = docs.select(F.col("doc_id").alias("text_id"), F.col("text").cast("binary").alias("text"))
-    sliced = shared.where("kinds > 1").join(texts, F.col("doc_id") == F.col("text_id")).select(
-        "key", "content", "count", F.substring("text", (F.col("first") + 1).cast("int"), F.col("count") + length - 1)
-        .alias("bytes"))
-    found = sliced.repartition("key").sortWithinPartitions("key") \
+    few = with_bytes(shared.where((F.col("kinds") > 1) & (F.col("kinds") <= crowd))).select("key", "content", "count", "bytes")
+    found = few.repartition("key").sortWithinPartitions("key") \
         .mapInArrow(_sorted_segments(length), "key long, content long, from long, to long")
-    runs = whole.union(found.join(whole.select("key", "content"), ["key", "content"], "left_anti"))
+    many = with_bytes(shared.where(F.col("kinds") > crowd)).select("key", "content", "count", "core", "bytes").checkpoint()
+    pieces = _narrower(many, widths[0], length)
+    sources = many.select(F.col("key").alias("many_key"), F.col("content").alias("many_content"), F.col("bytes").alias("all"))
+
+    def cut_out(rows: DataFrame) -> DataFrame:
+        return rows.join(sources, (F.col("whole_key") == F.col("many_key")) & (F.col("whole_content") == F.col("many_content"))) \
+            .withColumn("bytes", F.substring("all", F.col("at") + 1, F.col("count") + length - 1))
+
+    inner = _repeated_runs(pieces, ["whole_key", "whole_content", "at"], cut_out, length, crowd, widths[1:])
+    narrow = pieces.join(inner, ["key", "content"]).select(
+        F.col("whole_key").alias("key"), F.col("whole_content").alias("content"),
+        (F.col("at") + F.col("from")).alias("from"), (F.col("at") + F.col("to")).alias("to"))
+    return whole.union(found.union(narrow).join(whole.select("key", "content"), ["key", "content"], "left_anti"))
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
+    """doc_id, from, to: byte spans covered by repeated strings; they may
+    overlap."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    cut = segments(docs, length).checkpoint()
+    texts = docs.select(F.col("doc_id").alias("text_id"), F.col("text").cast("binary").alias("text"))
+
+    def cut_out(rows: DataFrame) -> DataFrame:
+        return rows.join(texts, F.col("doc_id") == F.col("text_id")).withColumn(
+            "bytes", F.substring("text", (F.col("first") + 1).cast("int"), F.col("count") + length - 1))
+
+    runs = _repeated_runs(cut, ["doc_id", "first"], cut_out, length, crowd, (-(-_reach(length) // 12), 1))
     return cut.join(runs, ["key", "content"]).select(
         "doc_id", (F.col("first") + F.col("from")).alias("from"), (F.col("first") + F.col("to") + length - 1).alias("to"))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """doc_id, n_bytes, spans (from, to: maximal removed runs) and kept (the
     remaining bytes) of every document."""
-    spans = repeated_spans(docs, length).groupBy(F.col("doc_id").alias("span_id")) \
+    spans = repeated_spans(docs, length, crowd).groupBy(F.col("doc_id").alias("span_id")) \
         .agg(F.collect_list(F.struct("from", "to")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

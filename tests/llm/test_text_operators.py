@@ -56,10 +56,11 @@ def test_top_products(spark):
                                key=lambda p: (-p[1], p[0]))[:7] for q in range(0, 90, 20)}
 
 
-def test_repeated_passages(spark, odd_docs):
+@pytest.mark.parametrize("crowd", [1, 4, repeated_passages.CROWD])
+def test_repeated_passages(spark, odd_docs, crowd):
     rng = random.Random(2)
     texts = ["".join(rng.choice("abc ") for _ in range(rng.randint(0, 60))) for _ in range(40)] + ["aaaaaaaaaaaaaaaaaaaa", None, "é" * 9]
-    found = rows(repeated_passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8))
+    found = rows(repeated_passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8, crowd))
     data = [(t or "").encode() for t in texts]
     seen = collections.Counter(d[i:i + 8] for d in data for i in range(len(d) - 7))
     for number, d in enumerate(data):
