@@ -275,8 +275,9 @@ def _repeated_runs(cut: DataFrame, place: list[str], with_bytes: Callable[[DataF
     # A segment with copies is repeated from end to end; it still goes on
     # where others share its key, as their neighbour.
     if not widths:  # one string each: whatever shares a key is equal
+        # Written, so that Spark deals the join with all copies anew and can split a string with very many.
         return distinct.where("copies > 1").select("key", "content", F.lit(0).cast("long").alias("from"),
-                                                   F.col("one.count").cast("long").alias("to"))
+                                                   F.col("one.count").cast("long").alias("to")).checkpoint()
     kinds = distinct.groupBy("key").agg(F.count(F.lit(1)).alias("kinds"), F.max("copies").alias("most"))
     shared = distinct.join(kinds.where("kinds > 1 OR most > 1"), "key") \
         .select("key", "content", "copies", "kinds", "one.*").checkpoint()
