@@ -9,9 +9,11 @@ any check failed, after the report has been written or shown.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 CHECK_COLUMNS = ["check", "table", "observed", "expected", "passed"]
 
@@ -84,13 +86,20 @@ def check_types(df: DataFrame, table: str, spec: Mapping[str, str], lengths: Map
 
 def check_expected(df_values: Mapping[str, tuple[DataFrame, object]]) -> DataFrame:
     """Each query's first cell must equal its expected value: text, a number
-    or NULL.  A query without rows fails.  Observed and expected are text."""
+    or NULL.  Numbers compare by value and never equal text.  A query without
+    rows fails.  Observed and expected are reported as text."""
     parts = []
     for name, (frame, expected) in df_values.items():
-        value = F.col(frame.columns[0])
-        number = isinstance(expected, (int, float)) and not isinstance(expected, bool)
-        wanted = F.lit(None if expected is None else float(expected) if number else str(expected))
-        equal = value.try_cast("double" if number else "string").eqNullSafe(wanted)
+        frame = frame.toDF(*[f"c{at}" for at in range(len(frame.columns))])
+        value = F.col("c0")
+        is_number = isinstance(expected, (int, float, Decimal)) and not isinstance(expected, bool)
+        gives_number = isinstance(frame.schema[0].dataType, NumericType)
+        if expected is None:
+            equal = value.isNull()
+        elif is_number != gives_number:
+            equal = F.lit(False)
+        else:
+            equal = value.eqNullSafe(F.lit(expected)) if is_number else value.cast("string").eqNullSafe(F.lit(str(expected)))
         parts.append(frame.limit(1).agg(F.first(value.cast("string")).alias("observed"), F.first(equal).alias("equal")).select(
             F.lit(name).alias("check"), F.lit(name).alias("table"), "observed",
             F.lit(None if expected is None else str(expected)).cast("string").alias("expected"),

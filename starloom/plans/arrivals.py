@@ -13,7 +13,7 @@ aggregated or joined by Spark's own strategy choice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.scalars import clean_label
@@ -411,8 +411,38 @@ SELECT sa.state_code, state, arrivals, CAST(coalesce(cities, 0) AS BIGINT) AS ci
 FROM sa LEFT JOIN d ON sa.state_code = d.state_code"""
 
 
+def visitors_per_night(raw: DataFrame, codes: DataFrame) -> DataFrame:
+    """Travellers staying in each state on each night, by visa category.
+
+    Arrivals add to the count of a state and departures take from it, so a
+    stay costs two rows however long it is; running totals of these sums give
+    the visitors, and days without a change are filled in at the end.
+    """
+    states = section(codes, "states").where(F.col("code") != "99").select(F.col("code").alias("i94addr")).distinct()
+    stays = records(raw).where("depdate > arrdate").join(F.broadcast(states), "i94addr")
+    turns = stays.select("i94addr", F.col("i94visa").cast("int").alias("i94visa"), F.explode(F.array(
+        F.struct(F.col("arrdate").cast("int").alias("day"), F.lit(1).alias("change")),
+        F.struct(F.col("depdate").cast("int").alias("day"), F.lit(-1).alias("change")))).alias("t"))
+    daily = turns.groupBy("i94addr", "i94visa", "t.day").agg(F.sum("t.change").alias("change"))
+    order = Window.partitionBy("i94addr", "i94visa").orderBy("day")
+    return daily.select("i94addr", "i94visa", "day", F.sum("change").over(order).alias("visitors"),
+                        F.lead("day").over(order).alias("next")).where("visitors > 0") \
+        .withColumn("night", F.explode(F.sequence("day", F.col("next") - 1))) \
+        .select(from_day_offset("night").alias("night"), "i94addr", "i94visa", "visitors")
+
+
+VISITORS_PER_NIGHT_SQL = f"""WITH {CODE_BOOK_CTE}, {RECORDS_CTE},
+s AS (SELECT i94addr, CAST(i94visa AS INT) AS i94visa, unnest(range(CAST(arrdate AS BIGINT), CAST(depdate AS BIGINT))) AS day
+      FROM r WHERE depdate > arrdate AND i94addr <> '99' AND i94addr IN (SELECT code FROM codes WHERE section = 'states'))
+SELECT CAST(DATE '1960-01-01' + CAST(day AS INT) AS DATE) AS night, i94addr, i94visa, count(*) AS visitors FROM s GROUP BY ALL"""
+
+
 # --------------------------------------------------------------------------- job entry points
 
+def run_visitors_per_night(spark: SparkSession, source: str) -> DataFrame:
+    return visitors_per_night(read_table(spark, source, "arrival_records"), _codes(spark, source))
+
+
 def _codes(spark, source):
     return code_tables(read_table(spark, source, "label_lines"))
 

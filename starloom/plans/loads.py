@@ -21,10 +21,11 @@ from starloom.functions.scalars import as_int, hash_key
 from starloom.functions.time import from_epoch_ms
 from starloom.operators.layout import key_lookup, query_table, spread_by_folder, write_layout
 from starloom.operators.merges import first_per_key, last_per_key, surrogate_key, upsert_columns
-from starloom.operators.quality import check_has_rows, check_not_null, gate, table_checks, union_checks
+from starloom.operators.quality import check_expected, check_has_rows, check_not_null, gate, table_checks, union_checks
 from starloom.plans import plays as P
 from starloom.session import new_run_dir, new_version
 from starloom.sources.files import consolidate_csv, write_parquet
+from starloom.sources.sql import sql_views
 from starloom.sources.store import StepStore, path_exists
 from starloom.sources.tables import read_table
 
@@ -503,6 +504,34 @@ def run_star_quality_gate(spark: SparkSession, source: str, enforce: bool = Fals
     return report
 
 
+SONG_CHECKS = ["SELECT CASE WHEN count(*) = 0 THEN 'empty' ELSE 'nonempty' END FROM songs",
+               "SELECT count(*) FROM songs WHERE song_id IS NULL"]
+SONG_ANSWERS = ["nonempty", 0]
+
+
+def check_songs(songs: DataFrame, target: str, queries: Sequence[str] = SONG_CHECKS,
+                expected: Sequence[object] = SONG_ANSWERS) -> DataFrame:
+    """Run each query over the view ``songs`` and compare its first value with
+    the expected one.  The report is written to ``target`` before a failed
+    check raises."""
+    if len(queries) != len(expected):
+        raise ValueError(f"{len(queries)} queries but {len(expected)} expected values")
+    spark = songs.sparkSession
+    report = check_expected({str(n): (sql_views(spark, query, songs=songs), value)
+                             for n, (query, value) in enumerate(zip(queries, expected), 1)})
+    report.write.parquet(target)
+    return gate(spark.read.parquet(target)).select(F.col("check").cast("int").alias("check_no"), "observed", "expected", "passed")
+
+
+def run_star_expected_checks(spark: SparkSession, source: str) -> DataFrame:
+    return check_songs(P.dim_songs(P.load_catalog(spark, source)), new_run_dir(spark, "song_checks"))
+
+
+STAR_EXPECTED_CHECKS_SQL = """SELECT 1 AS check_no, CASE WHEN count(*) = 0 THEN 'empty' ELSE 'nonempty' END AS observed,
+       'nonempty' AS expected, count(*) > 0 AS passed FROM song_catalog
+UNION ALL SELECT 2, CAST(count(*) AS VARCHAR), '0', count(*) = 0 FROM song_catalog WHERE song_id IS NULL"""
+
+
 # --------------------------------------------------------------------------- the same questions in SQL, for tests
 
 WAREHOUSE_FACT_SQL = f"""WITH {P.SONGPLAYS_CTE}

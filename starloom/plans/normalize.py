@@ -61,5 +61,24 @@ def normalize_catalog(catalog: DataFrame, target: str) -> dict[str, DataFrame]:
     return {"songs": spark.read.parquet(f"{target}/songs"), "artists": spark.read.parquet(f"{target}/artists")}
 
 
+SESSION_COLUMNS = ["sessionId", "userId", "firstName", "lastName", "gender", "registration", "location", "userAgent"]
+
+
+def normalize_events(log: DataFrame, target: str) -> dict[str, DataFrame]:
+    """Second normal form of the play log: what holds for a whole session
+    moves to a parent table, one row per distinct tuple; each event keeps the
+    parent's key.  Both tables are written under ``target`` and read back."""
+    spark = log.sparkSession
+    events, sessions = extract_dimension(P.events(log), SESSION_COLUMNS, "session_key")
+    sessions.write.parquet(f"{target}/sessions")
+    events.select("session_key", F.col("itemInSession").alias("item_in_session"), "ts", "page", "auth", "method", "status",
+                  "level", "song", "artist", "length").write.parquet(f"{target}/events")
+    return {"sessions": spark.read.parquet(f"{target}/sessions"), "events": spark.read.parquet(f"{target}/events")}
+
+
+def run_event_log_normalize(spark: SparkSession, source: str) -> DataFrame:
+    return normalize_events(P.load_log(spark, source), new_run_dir(spark, "event_log_normalize"))["events"]
+
+
 def run_catalog_normalize(spark: SparkSession, source: str) -> DataFrame:
     return normalize_catalog(P.load_catalog(spark, source), new_run_dir(spark, "catalog_normalize"))["songs"]
