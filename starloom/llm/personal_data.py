@@ -8,7 +8,8 @@ bounded length picks boundaries and kinds of a stretch of text together.
 
 The field is learned from the rules' own spans in a bounded sample of
 documents (``sample_rows``), with copies that lack a plus sign.  Only stretches
-that hold enough digits or an at sign are looked at, in texts of any length.
+that hold enough digits or an at sign are looked at, in texts and stretches
+of any length.
 
 Defined results for odd input: a null text is empty and has no spans; equal
 texts have equal spans; columns other than ``doc_id`` and ``text`` are ignored.
@@ -30,8 +31,8 @@ from starloom.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Tokens that a span may have.
 LONGEST = 14
-#: Tokens that are segmented together; longer stretches are cut at spaces.
-STRETCH = 60
+#: Tokens whose spans are scored at a time.
+CHUNK = 1_000
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -99,65 +100,73 @@ N_FEATURES = 15
 
 
 class Stretch(NamedTuple):
-    """Token bounds, and all candidate spans with their features."""
+    """Token bounds, and candidate spans with their features."""
 
     bounds: list[int]
     spans: list[tuple[int, int]]
     features: np.ndarray
 
 
-def lattice(text: str, start: int, end: int) -> Stretch:
-    bounds = [start + m.start() for m in TOKEN.finditer(text[start:end])] + [end]
+def token_bounds(text: str, start: int, end: int) -> list[int]:
+    return [m.start() for m in TOKEN.finditer(text, start, end)] + [end]
+
+
+def lattice(text: str, bounds: list[int], first: int = 0, count: int | None = None) -> Stretch:
+    """All candidate spans that begin at ``count`` tokens from ``first`` on."""
     spans, features = [], []
-    for a in range(len(bounds) - 1):
+    last = len(bounds) - 1
+    for a in range(first, last if count is None else min(first + count, last)):
         if text[bounds[a]].isalnum() or text[bounds[a]] in "+(":
-            for b in range(a + 1, min(a + LONGEST, len(bounds) - 1) + 1):
+            for b in range(a + 1, min(a + LONGEST, last) + 1):
                 if bounds[b] - bounds[a] >= 6 and text[bounds[b] - 1].isalnum():
                     spans.append((a, b))
-                    features.append(span_features(text[bounds[a]:bounds[b]], text[bounds[a] - 1:bounds[a]], text[bounds[b]:bounds[b] + 1]))
+                    features.append(span_features(text[bounds[a]:bounds[b]], text[max(0, bounds[a] - 1):bounds[a]], text[bounds[b]:bounds[b] + 1]))
     return Stretch(bounds, spans, np.array(features, np.float64).reshape(-1, N_FEATURES))
 
 
 def stretches(text: str) -> Iterator[tuple[int, int]]:
-    """Candidate stretches of at most STRETCH characters or one span each."""
+    """Whole runs in which the field looks for spans."""
     for match in CANDIDATE.finditer(text):
         if "@" in match[0] or sum(map(len, DIGITS.findall(match[0]))) >= 9:
-            start = match.start()
-            while match.end() - start > 4 * STRETCH:
-                cut = text.rfind(" ", start + 1, start + 4 * STRETCH)
-                cut = cut if cut > start else start + 4 * STRETCH
-                yield start, cut
-                start = cut
-            yield start, match.end()
-
-
-def decode(stretch: Stretch, weights: np.ndarray) -> list[Span]:
-    """The best segmentation: spans with a kind, tokens outside score 0."""
-    if not stretch.spans:
-        return []
-    scores = stretch.features @ weights.T
-    kind, score = scores.argmax(axis=1), scores.max(axis=1)
-    best, back = [0.0] * len(stretch.bounds), [None] * len(stretch.bounds)
-    ending: dict[int, list[int]] = {}
-    for number, (_, b) in enumerate(stretch.spans):
-        ending.setdefault(b, []).append(number)
-    for b in range(1, len(best)):
-        best[b] = best[b - 1]
-        for number in ending.get(b, ()):
-            total = best[stretch.spans[number][0]] + score[number]
-            if total > best[b]:
-                best[b], back[b] = total, number
-    found, b = [], len(best) - 1
+            yield match.span()
+
+
+def decode(text: str, start: int, end: int, weights: np.ndarray) -> list[Span]:
+    """The best segmentation: spans with a kind, tokens outside score 0.
+
+    Scores are carried from token to token, so a run of any length is
+    segmented as a whole while only a chunk of its spans is in memory.
+    """
+    bounds = token_bounds(text, start, end)
+    best, back = [0.0] * len(bounds), [None] * len(bounds)
+    done = 0
+    for first in range(0, len(bounds) - 1, CHUNK):
+        part = lattice(text, bounds, first, CHUNK)
+        scores = part.features @ weights.T
+        for (a, b), kind, score in zip(part.spans, scores.argmax(axis=1).tolist(), scores.max(axis=1).tolist()):
+            done = _settle(best, back, done, a)
+            if best[a] + score > best[b]:
+                best[b], back[b] = best[a] + score, (a, kind)
+    _settle(best, back, done, len(bounds) - 1)
+    found, b = [], len(bounds) - 1
     while b:
         if back[b] is None:
             b -= 1
         else:
-            a, end = stretch.spans[back[b]]
-            found.append((stretch.bounds[a], int(kind[back[b]]), stretch.bounds[end]))
+            a, kind = back[b]
+            found.append((bounds[a], kind, bounds[b]))
             b = a
     return found[::-1]
 
 
+def _settle(best: list[float], back: list[tuple[int, int] | None], done: int, until: int) -> int:
+    """Let tokens up to ``until`` stay outside where no span scores more."""
+    for at in range(done + 1, until + 1):
+        if best[at] <= best[at - 1]:
+            best[at], back[at] = best[at - 1], None
+    return max(done, until)
+
+
 def _expected(stretch: Stretch, weights: np.ndarray) -> np.ndarray:
     """Probability of each span and kind under the field (forward-backward)."""
     scores = stretch.features @ weights.T
@@ -189,7 +198,7 @@ def train(texts: list[str], rounds: int = 40, most_stretches: int = 300, rate: f
                 bare = f"{text[:start]} {text[start + 1:]}"
                 copies.append((bare, {(start + 1, end): 3}))
             for copy, labels in copies:
-                stretch = lattice(copy, start, end)
+                stretch = lattice(copy, token_bounds(copy, start, end))
                 if stretch.spans and len(examples) < most_stretches:
                     truth = np.zeros((len(stretch.spans), len(KINDS)))
                     for row, (a, b) in enumerate(stretch.spans):
@@ -215,7 +224,7 @@ def find_personal_data(text: str, weights: np.ndarray) -> tuple[list[Span], list
     for start, end in stretches(text):
         inside = [s for s in base if s[0] < end and s[2] > start]
         if not any(a <= start and end <= b for a, _, b in inside):
-            added += [s for s in decode(lattice(text, start, end), weights)
+            added += [s for s in decode(text, start, end, weights)
                       if not any(s[0] < b and s[2] > a for a, _, b in inside)]
     return base, sorted(base + added)
 

@@ -163,3 +163,13 @@ def test_hashes_agree_between_buffers():
     one, two = (byte_hash.ByteHash(np.frombuffer(b, np.uint8)) for b in (b"abcdef", b"xxxxabcdefyy"))
     assert one.of(np.array([1]), np.array([5]))[0] == two.of(np.array([5]), np.array([9]))[0]
     assert one.windows(6)[0] == two.windows(6)[4]
+
+
+def test_personal_data_in_a_long_list():
+    numbers = [f"(555) 010-{i:04d}" for i in range(2_000)]
+    weights = np.zeros((len(personal_data.KINDS), personal_data.N_FEATURES))
+    weights[:, 0], weights[3, 8] = -5, 9  # only spans with both brackets score
+    weights[3, 4], weights[3, 11], weights[3, 12], weights[3, 13] = 9, -9, -20, -20
+    text = " ".join(numbers)
+    _, spans = personal_data.find_personal_data(text, weights)
+    assert [text[a:b] for a, _, b in spans] == numbers
