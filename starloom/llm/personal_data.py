@@ -6,10 +6,11 @@ It scores whole candidate spans, not single tokens: digit counts, check digit,
 groups, brackets, what stands at the edges.  Dynamic programming over spans of
 bounded length picks boundaries and kinds of a stretch of text together.
 
-The field is learned from the rules' own spans in a bounded sample of
-documents (``sample_rows``), with copies that lack a plus sign.  Only stretches
-that hold enough digits or an at sign are looked at, in texts and stretches
-of any length.
+The field is learned from the rules' own spans, with copies that lack a plus
+sign.  ``learn`` bounds the sample twice: ``sample_rows`` documents are drawn,
+and from their whole texts ``sample_stretches`` passages of each kind, one per
+document before any document gives a second.  Only stretches that hold enough
+digits or an at sign are looked at, in texts and stretches of any length.
 
 Defined results for odd input: a null text is empty and has no spans; equal
 texts have equal spans; columns other than ``doc_id`` and ``text`` are ignored.
@@ -18,12 +19,15 @@ texts have equal spans; columns other than ``doc_id`` and ``text`` are ignored.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from hashlib import blake2b
+from heapq import nsmallest
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.sources.tables import read_table
@@ -31,6 +35,8 @@ from starloom.sources.tables import read_table
 KINDS = ("email", "ip", "card", "phone")
 #: Tokens that a span may have.
 LONGEST = 14
+#: Characters after which a passage to learn from ends, outside any span.
+PASSAGE = 240
 #: Tokens whose spans are scored at a time.
 CHUNK = 1_000
 
@@ -186,9 +192,9 @@ def _expected(stretch: Stretch, weights: np.ndarray) -> np.ndarray:
     return np.exp(scores + outside[:, None])
 
 
-def train(texts: list[str], rounds: int = 40, most_stretches: int = 300, rate: float = 0.3) -> np.ndarray:
+def train(texts: list[str], rounds: int = 40, rate: float = 0.3) -> np.ndarray:
     """Weights (kind, feature) by gradient ascent on the likelihood of the
-    rules' segmentation."""
+    rules' segmentation of all stretches."""
     examples: list[tuple[Stretch, np.ndarray]] = []
     for text in texts:
         gold = {(a, b): kind for a, kind, b in rule_spans(text)}
@@ -199,7 +205,7 @@ def train(texts: list[str], rounds: int = 40, most_stretches: int = 300, rate: f
                 copies.append((bare, {(start + 1, end): 3}))
             for copy, labels in copies:
                 stretch = lattice(copy, token_bounds(copy, start, end))
-                if stretch.spans and len(examples) < most_stretches:
+                if stretch.spans:
                     truth = np.zeros((len(stretch.spans), len(KINDS)))
                     for row, (a, b) in enumerate(stretch.spans):
                         kind = labels.get((stretch.bounds[a], stretch.bounds[b]))
@@ -229,12 +235,54 @@ def find_personal_data(text: str, weights: np.ndarray) -> tuple[list[Span], list
     return base, sorted(base + added)
 
 
-def learn(docs: DataFrame, sample_rows: int = 2_000) -> np.ndarray:
-    """Train on at most ``sample_rows`` documents that hold a candidate."""
-    likely = docs.where(F.col("text").rlike(r"@|\+[0-9]|[0-9]{9}")).select("doc_id", F.substring("text", 1, 20_000).alias("text"))
-    sample = likely.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-    rows = likely.join(F.broadcast(sample), "doc_id").orderBy("doc_id").limit(sample_rows).collect()
-    return train([row["text"] for row in rows])
+def passages(text: str) -> Iterator[tuple[int, str]]:
+    """(kind, passage) of all stretches, with a character on either side; kind
+    is ``len(KINDS)`` without a span.  Long stretches are parted between the
+    rules' spans, and a passage with spans of several kinds comes once for each."""
+    spans = rule_spans(text)
+    starts = [a for a, _, _ in spans]
+    for start, end in stretches(text):
+        while start < end:
+            cut = end
+            if end - start > PASSAGE:
+                space = text.rfind(" ", start + 1, start + PASSAGE)
+                cut = space if space > start else start + PASSAGE
+                before = bisect_left(starts, cut) - 1
+                if before >= 0 and spans[before][2] > cut:
+                    cut = starts[before] if starts[before] > start else min(end, spans[before][2])
+            inside = {kind for a, kind, b in spans[bisect_left(starts, start):bisect_left(starts, cut)]}
+            for kind in sorted(inside) or [len(KINDS)]:
+                yield kind, text[max(0, start - 1):cut + 1]
+            start = cut
+
+
+def learn(docs: DataFrame, sample_rows: int = 2_000, sample_stretches: int = 75) -> np.ndarray:
+    """Train on at most ``sample_stretches`` passages of each kind, and as many
+    without a span, from ``sample_rows`` documents that hold a candidate.
+
+    Both are drawn by hash.  A document gives a second passage of a kind only
+    after all others gave their first, so no long list fills the sample.
+    """
+    likely = docs.where(F.col("text").rlike(r"@|\+[0-9]|[0-9]{9}")).select(F.xxhash64("doc_id", "text").alias("drawn"), "text")
+    sample = likely.select(F.col("drawn").alias("sampled")).distinct().orderBy("sampled").limit(sample_rows)
+
+    def drawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for document, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                by_kind: dict[int, set[tuple[bytes, str]]] = {}
+                for kind, passage in passages(text):
+                    by_kind.setdefault(kind, set()).add((blake2b(passage.encode(), digest_size=8).digest(), passage))
+                found = [(kind, nth, passage) for kind, held in by_kind.items()
+                         for nth, (_, passage) in enumerate(nsmallest(sample_stretches, held))]
+                yield pa.record_batch([pa.array([document] * len(found), pa.int64()), pa.array([k for k, _, _ in found], pa.int32()),
+                                       pa.array([n for _, n, _ in found], pa.int32()), pa.array([p for _, _, p in found], pa.string())],
+                                      ["drawn", "kind", "nth", "passage"])
+
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy("nth", "drawn", "passage"))
+    rows = likely.join(F.broadcast(sample), F.col("drawn") == F.col("sampled"), "left_semi") \
+        .mapInArrow(drawn, "drawn long, kind int, nth int, passage string").distinct() \
+        .withColumn("rank", rank).where(F.col("rank") <= sample_stretches).orderBy("kind", "rank").collect()
+    return train([row["passage"] for row in rows])
 
 
 SPANS = "array<struct<start: long, kind: int, end: long>>"

@@ -173,3 +173,12 @@ def test_personal_data_in_a_long_list():
     text = " ".join(numbers)
     _, spans = personal_data.find_personal_data(text, weights)
     assert [text[a:b] for a, _, b in spans] == numbers
+
+
+def test_personal_data_is_learned_past_a_long_list(spark):
+    listed = " , ".join(f"10.0.{i // 250}.{i % 250}" for i in range(900))
+    texts = [listed] + [f"call +1 (555) 010-{i:04d} now" for i in range(40)] + ["call 1 (555) 010-7777 now"]
+    for ids in (range(len(texts)), [None] * len(texts)):
+        docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+        _, spans = personal_data.find_personal_data(texts[-1], personal_data.learn(docs))
+        assert [texts[-1][a:b] for a, _, b in spans] == ["1 (555) 010-7777"]
