@@ -9,7 +9,9 @@ need, so no task receives a whole hot source.
 
 Defined results for odd input: a null text has size 0, a null source is a
 source of its own and comes last, documents without words are never taken, an
-empty table gives an empty result, and other columns are ignored.
+empty table gives an empty result, and other columns are ignored.  Documents
+without an id are dealt by their text, and each of several equal rows counts
+on its own.
 """
 
 from __future__ import annotations
@@ -27,6 +29,11 @@ WEIGHTS = (1, 2, 3)
 MOST_REPEATS = 3
 
 
+def row_key() -> Column:
+    """Equal for rows with the same id, source and text, and never null."""
+    return F.xxhash64("doc_id", F.col("source").isNull(), "source", "text")
+
+
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS) -> DataFrame:
     """Target words per source, from one row per source with ``source`` and
     ``source_size``.
@@ -82,8 +89,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: in
     A shard that must give more than it holds gives whole passes first; the
     rest is the head of its seeded order.  Equal input gives equal output.
     """
+    return _mixed(docs, weights, repeats, block_words, shard_words, seed).drop("row_key")
+
+
+def _mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = MOST_REPEATS,
+           block_words: int = 16, shard_words: int = 500_000, seed: int = 7) -> DataFrame:
+    """The mix with the ``row_key`` of each document."""
     ensure_checkpoint_dir(docs.sparkSession)
-    sizes = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+    sizes = docs.select("doc_id", row_key().alias("row_key"), "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
                         .alias("size")).checkpoint()
     per_source = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(per_source, weights, repeats) \
@@ -95,17 +108,17 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: in
         F.ceil(F.greatest(F.col("source_size"), F.lit(1)) / shard_words).alias("shards"))
 
     placed = sizes.withColumnRenamed("source", "of").join(quotas, F.col("of").eqNullSafe(F.col("source"))).select(
-        "doc_id", "size", "place", "source_size", "target", "quota",
-        F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col("shards")).alias("shard"))
+        "doc_id", "row_key", "size", "place", "source_size", "target", "quota",
+        F.pmod(F.xxhash64(F.lit(seed), F.coalesce("doc_id", "row_key")), F.col("shards")).alias("shard"))
     shards = placed.groupBy("place", "shard").agg(F.sum("size").alias("shard_size"), F.first("quota").alias("quota"))
     won = shards.join(apportion(shards, ["place"], "shard", "shard_size", "quota"), ["place", "shard"]).select(
         "place", "shard", "shard_size", F.least(F.col("won") * block_words, repeats * F.col("shard_size")).alias("give"))
 
-    order = Window.partitionBy("place", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id") \
+    order = Window.partitionBy("place", "shard").orderBy(F.xxhash64(F.lit(seed + 1), F.coalesce("doc_id", "row_key")), "doc_id", "row_key") \
         .rowsBetween(Window.unboundedPreceding, -1)
     laid = placed.join(won, ["place", "shard"], "left") \
         .withColumn("start", F.coalesce(F.sum("size").over(order), F.lit(0)))
-    return laid.select("doc_id", "size", "source_size", "target", _taken().alias("taken"))
+    return laid.select("doc_id", "row_key", "size", "source_size", "target", _taken().alias("taken"))
 
 
 def _taken() -> Column:
@@ -119,13 +132,15 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus itself: each document as often as the mix takes it.
 
     A document cut by the end of a quota stays whole if at least half of it
-    was taken.  Columns are those of ``docs``.
+    was taken.  Columns are those of ``docs``.  Equal rows are numbered on
+    both sides, so each gets the copies of one row of the mix.
     """
-    copies = mix_sources(docs, **options).select(
-        F.col("doc_id").alias("taken_id"), F.round(F.try_divide("taken", "size")).cast("int").alias("copies")) \
-        .where("copies > 0")
-    return docs.join(copies, F.col("doc_id") == F.col("taken_id")) \
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*[docs[c] for c in docs.columns])
+    nth = Window.partitionBy("row_key")
+    copies = _mixed(docs, **options).select("row_key", F.round(F.try_divide("taken", "size")).cast("int").alias("copies")) \
+        .withColumn("nth", F.row_number().over(nth.orderBy(F.desc_nulls_last("copies")))).where("copies > 0")
+    numbered = docs.withColumn("row_key", row_key()).withColumn("nth", F.row_number().over(nth.orderBy("row_key")))
+    return numbered.join(copies, ["row_key", "nth"]) \
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def run_mix_sources(spark: SparkSession, source: str) -> DataFrame:

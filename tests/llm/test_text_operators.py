@@ -182,3 +182,13 @@ def test_personal_data_is_learned_past_a_long_list(spark):
         docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
         _, spans = personal_data.find_personal_data(texts[-1], personal_data.learn(docs))
         assert [texts[-1][a:b] for a, _, b in spans] == ["1 (555) 010-7777"]
+
+
+def test_mixing_null_and_repeated_ids(spark):
+    texts = [(None, f"a{i} " * 40, "a") for i in range(20)] + [(7, "same " * 40, "b")] * 4 + [(8, "x " * 40, "b"), (8, "y " * 40, "b")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    taken = source_mixing.mix_sources(docs, weights=(1,), block_words=1)
+    wanted = sum(round(r["taken"] / r["size"]) for r in taken.collect())
+    found = collections.Counter(map(tuple, source_mixing.repeat_documents(docs, weights=(1,), block_words=1).collect()))
+    assert sum(found.values()) == wanted and any(i is None for i, _, _ in found)
+    assert all(n <= 3 * texts.count(row) for row, n in found.items())
