@@ -12,7 +12,8 @@ checked group is too short is dropped and not retried.
 
 Defined results for odd input: a null text is empty and has no spans, equal
 texts have equal spans, an empty table gives an empty result, and columns
-other than ``doc_id`` and ``text`` are ignored.
+other than ``doc_id`` and ``text`` are ignored.  Null and repeated ids are
+allowed: postings and matches belong to a key made of id and text.
 """
 
 from __future__ import annotations
@@ -101,17 +102,22 @@ def _require(texts: set[str], clauses: Query) -> None:
         clauses.append({g for g in grams if not any(other < g for other in grams)})
 
 
+def text_key(seed: int = 0) -> Column:
+    """Equal for rows with the same id and text, and never null."""
+    return F.xxhash64(F.lit(seed), "doc_id", "text")
+
+
 def trigram_index(docs: DataFrame, trigrams: list[str]) -> DataFrame:
-    """Postings (trigram, doc_id) for the given lower-case trigrams."""
-    folded = docs.select("doc_id", F.lower("text").alias("folded"))
+    """Postings (trigram, text_key) for the given lower-case trigrams."""
+    folded = docs.select(text_key().alias("text_key"), F.lower("text").alias("folded"))
     held = F.array_compact(F.array(*[F.when(F.contains("folded", F.lit(g)), F.lit(g)) for g in trigrams]))
-    return folded.select("doc_id", F.explode(held).alias("trigram"))
+    return folded.select("text_key", F.explode(held).alias("trigram"))
 
 
 def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
-    """Documents that satisfy at least one query: doc_id, kinds.  A document's
+    """Documents that satisfy at least one query: text_key, kinds.  A document's
     postings are at most the trigrams that the queries name."""
-    held = index.groupBy("doc_id").agg(F.collect_set("trigram").alias("held"))
+    held = index.groupBy("text_key").agg(F.collect_set("trigram").alias("held"))
 
     def satisfied(query: Query) -> Column:
         result = F.lit(True)
@@ -124,7 +130,7 @@ def candidates(index: DataFrame, queries: dict[str, Query]) -> DataFrame:
         return result
 
     kinds = F.array_compact(F.array(*[F.when(satisfied(q), F.lit(kind)) for kind, q in queries.items()]))
-    return held.select("doc_id", kinds.alias("kinds")).where(F.size("kinds") > 0)
+    return held.select("text_key", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
 def with_candidates(docs: DataFrame, rules: list[Rule]) -> tuple[DataFrame, dict[str, Column]]:
@@ -135,8 +141,8 @@ def with_candidates(docs: DataFrame, rules: list[Rule]) -> tuple[DataFrame, dict
     found = candidates(trigram_index(docs, wanted), queries) if queries else None
     if found is None:
         return docs, {r.kind: F.col("text") for r in rules}
-    found = found.select(F.col("doc_id").alias("candidate_id"), F.col("kinds").alias("candidate_kinds"))
-    joined = docs.join(found, F.col("doc_id") == F.col("candidate_id"), "left")
+    found = found.select(F.col("text_key").alias("candidate_key"), F.col("kinds").alias("candidate_kinds"))
+    joined = docs.join(found, text_key() == F.col("candidate_key"), "left")
     text = {r.kind: F.when(F.array_contains("candidate_kinds", r.kind), F.col("text")) if r.kind in queries
             else F.col("text") for r in rules}
     return joined, text
@@ -162,15 +168,24 @@ def _rows(rule: int, matches: Column) -> Column:
 
 def secret_spans(docs: DataFrame, rules: list[Rule] = RULES) -> DataFrame:
     """One row per document: doc_id and spans, an array of (start, place of
-    the rule, end, kind) in order; code points, end exclusive."""
+    the rule, end, kind) in order; code points, end exclusive.
+
+    Rows with the same id and text have the same matches, which are placed
+    once and given to each of these rows.
+    """
     joined, text = with_candidates(docs.select("doc_id", "text"), rules)
     rows = F.concat(*[_rows(k, _matches(text[r.kind], r)) for k, r in enumerate(rules)])
-    matches = joined.select("doc_id", F.explode_outer(rows).alias("m")).select("doc_id", "m.*")
-    so_far = Window.partitionBy("doc_id", "rule").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    document = ["doc_id", "key", "key2"]
+    matches = joined.select("doc_id", text_key(1).alias("key"), text_key(2).alias("key2"), F.explode_outer(rows).alias("m")) \
+        .select(*document, "m.*").repartition(*document)
+    matches = matches.groupBy(*matches.columns).agg(F.count(F.lit(1)).alias("copies"))
+    so_far = Window.partitionBy(*document, "rule").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     placed = matches.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far))
     kind = F.element_at(F.array(*[F.lit(r.kind) for r in rules]), F.col("rule") + 1)
     span = F.struct((F.col("end") - F.col("size")).alias("start"), "rule", "end", kind.alias("kind"))
-    return placed.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.when(F.col("passes"), span))).alias("spans"))
+    found = placed.groupBy(*document).agg(F.sort_array(F.collect_list(F.when(F.col("passes"), span))).alias("spans"),
+                                          F.max("copies").alias("copies"))
+    return found.select("doc_id", "spans", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("doc_id", "spans")
 
 
 def _listed(spans: Column) -> Column:

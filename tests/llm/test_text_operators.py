@@ -192,3 +192,14 @@ def test_mixing_null_and_repeated_ids(spark):
     found = collections.Counter(map(tuple, source_mixing.repeat_documents(docs, weights=(1,), block_words=1).collect()))
     assert sum(found.values()) == wanted and any(i is None for i, _, _ in found)
     assert all(n <= 3 * texts.count(row) for row, n in found.items())
+
+
+def test_secrets_with_null_and_repeated_ids(spark):
+    # Made-up credentials.
+    one, two = "password=abcdefghijkl", "see AKIA" + "A1" * 8
+    docs = spark.createDataFrame([(None, one), (None, two), (5, one), (5, two), (5, two), (6, None), (6, None)], "doc_id long, text string")
+    found = sorted((str(r.doc_id), r.spans) for r in secret_scan.scan_secrets(docs).collect())
+    assert found == [("5", "access:4:24"), ("5", "access:4:24"), ("5", "assign:0:21"), ("6", ""), ("6", ""),
+                     ("None", "access:4:24"), ("None", "assign:0:21")]
+    clean = [r.text for r in secret_scan.redact_secrets(docs).collect()]
+    assert sorted(map(str, clean)) == ["None"] * 2 + ["[secret]"] * 2 + ["see [secret]"] * 3
