@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.byte_hash import mix, text_buffers, word_shingles
@@ -147,21 +147,25 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = now
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, texts: DataFrame | None = None) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every document; kept is
-    the document with the smallest id of each component."""
+    the document with the smallest id of each component.
+
+    ``texts`` has one row per id, for ``docs`` that repeat rows.
+    """
+    texts = docs if texts is None else texts
     ensure_checkpoint_dir(docs.sparkSession)
     sets = shingle_sets(docs, words).checkpoint()
     same = ["n_shingles", "digest", "digest2"]
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min_by("bands", "doc_id").alias("bands"),
                                                               F.min("doc_id").alias("id"))
     keys = classes.select("id", F.posexplode("bands").alias("band", "key"))
-    first = _compare(docs, keys.where(F.col("band") < FIRST_BANDS).select("key", "id", F.col("id").alias("part")),
+    first = _compare(texts, keys.where(F.col("band") < FIRST_BANDS).select("key", "id", F.col("id").alias("part")),
                      words, percent).checkpoint()
     parts = connected_components(first).withColumnRenamed("id", "part_of")
     rest = keys.where(F.col("band") >= FIRST_BANDS).join(parts, F.col("id") == F.col("part_of"), "left") \
         .select("key", "id", F.coalesce("part", "id").alias("part"))
-    links = first.union(_compare(docs, rest, words, percent)).checkpoint()
+    links = first.union(_compare(texts, rest, words, percent)).checkpoint()
     parts = connected_components(links).withColumnRenamed("id", "part_of")
     final = classes.join(parts, F.col("id") == F.col("part_of"), "left").select(*same, F.coalesce("part", "id").alias("part"))
     component = F.when(F.col("n_shingles") > 0, F.col("part")).otherwise(F.col("doc_id"))
@@ -170,9 +174,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates."""
-    dropped = near_duplicates(docs, words, percent).where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"))
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """``docs`` with one document of each group of near-duplicates: the one
+    with the smallest id, or one without an id if none has any.
+
+    Documents are told apart by a key of id and text, and rows that share it
+    are numbered, so null and repeated ids leave one row as well.
+    """
+    key = F.xxhash64("doc_id", "text")
+    keyed = docs.select(key.alias("doc_id"), "text")
+    found = near_duplicates(keyed, words, percent, keyed.dropDuplicates(["doc_id"])) \
+        .select(F.col("doc_id").alias("row_key"), "n_shingles", "component_id").distinct().checkpoint()
+    ids = docs.select(key.alias("row_key"), F.col("doc_id").alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull(), "id", "row_key"))["row_key"]
+    stay = found.where("n_shingles > 0").join(ids, "row_key").groupBy("component_id").agg(first.alias("row_key")) \
+        .select("row_key", F.lit(1).alias("linked")).union(found.where("n_shingles = 0").select("row_key", F.lit(0)))
+    numbered = docs.withColumn("row_key", key) \
+        .withColumn("nth", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")))
+    return numbered.join(stay, "row_key").where("linked = 0 OR nth = 1").select(*docs.columns)
 
 
 def run_near_duplicates(spark: SparkSession, source: str) -> DataFrame:

@@ -134,13 +134,16 @@ def _fit(x: np.ndarray, y: np.ndarray, steps: int = 30, penalty: float = 1.0) ->
     return tuple(map(float, w))
 
 
+def _scores(texts: pa.Array, model: Model) -> np.ndarray:
+    found = np.array([weigh(text, model.entries) for text in texts.to_pylist()]).reshape(-1, 2)
+    return 1 / (1 + np.exp(-np.clip(_features(found[:, 0], found[:, 1]) @ np.array(model.curve), -30, 30)))
+
+
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """doc_id and score (0 to 1) of every document."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([weigh(text, model.entries) for text in batch.column(1).to_pylist()]).reshape(-1, 2)
-            score = 1 / (1 + np.exp(-np.clip(_features(found[:, 0], found[:, 1]) @ np.array(model.curve), -30, 30)))
-            yield pa.record_batch([batch.column(0), pa.array(score)], ["doc_id", "score"])
+            yield pa.record_batch([batch.column(0), pa.array(_scores(batch.column(1), model))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scored, "doc_id long, score double")
 
@@ -158,10 +161,16 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, limit: float = 0.5) -> DataFrame:
-    """``docs`` without those that score ``limit`` or more."""
+    """``docs`` without those that score ``limit`` or more; each row is judged
+    by its own text, whatever its id."""
     model = learn(docs, labels.where(~held_out()))
-    toxic = score_toxicity(docs, model).where(F.col("score") >= limit).select(F.col("doc_id").alias("toxic_id"))
-    return docs.join(toxic, F.col("doc_id") == F.col("toxic_id"), "left_anti")
+    text = docs.columns.index("text")
+
+    def mild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column(text), model) < limit))
+
+    return docs.mapInArrow(mild, docs.schema)
 
 
 def run_toxicity_report(spark: SparkSession, source: str) -> DataFrame:

@@ -203,3 +203,16 @@ def test_secrets_with_null_and_repeated_ids(spark):
                      ("None", "access:4:24"), ("None", "assign:0:21")]
     clean = [r.text for r in secret_scan.redact_secrets(docs).collect()]
     assert sorted(map(str, clean)) == ["None"] * 2 + ["[secret]"] * 2 + ["see [secret]"] * 3
+
+
+def test_dropping_null_and_repeated_ids(spark):
+    texts = [(4, "one two three")] * 3 + [(9, "one two three"), (None, "one two three"), (None, "four five six"), (None, "four five six"),
+                                          (4, "seven eight nine"), (None, None), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = collections.Counter(map(tuple, near_duplicates.drop_near_duplicates(docs).collect()))
+    assert found == {(4, "one two three"): 1, (None, "four five six"): 1, (4, "seven eight nine"): 1, (None, None): 2}
+    labelled = [(i, "a mild river" if i % 2 else "a vile river") for i in range(40)]
+    more = [(None, "a vile river"), (None, "a mild river"), (None, "a mild river")]
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, toxic int")
+    mild = toxicity.drop_toxic(spark.createDataFrame(labelled + more, "doc_id long, text string"), labels)
+    assert collections.Counter(r.text for r in mild.collect()) == {"a mild river": 22}
