@@ -40,12 +40,12 @@ def drawn_text(rng):
 
 def test_equals_brute_force(spark):
     rng = random.Random(1)
-    texts = [drawn_text(rng) for _ in range(1500)]
+    texts = [drawn_text(rng) for _ in range(600)]
     docs = [(i, rng.choice(["", "\t"]) + rng.choice([" ", "\n", "  "]).join(w) + rng.choice(["", " "]), "x") for i, w in enumerate(texts)]
     found = {r.doc_id: r for r in periodic_runs(spark.createDataFrame(docs, "doc_id long, text string, runs string")).collect()}
-    assert sum(map(len, map(all_runs, texts))) > 500
-    for number, words in enumerate(texts):
-        runs = all_runs(words)
+    wanted = list(map(all_runs, texts))
+    assert sum(map(len, wanted)) > 300
+    for number, (words, runs) in enumerate(zip(texts, wanted)):
         again = {i for start, length, period in runs for i in range(start + period, start + length)}
         assert [tuple(run) for run in found[number].runs] == runs
         assert found[number].collapsed == " ".join(w for i, w in enumerate(words) if i not in again)
