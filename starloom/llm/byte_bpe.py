@@ -31,7 +31,7 @@ from starloom.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: Pieces that a task remembers before it starts afresh.
-MOST_PIECES = 800_000
+MOST_PIECES = 400_000
 NEVER = 1 << 40
 
 
@@ -76,7 +76,7 @@ class Vocabulary:
     def may_follow(self, left: int, right: int) -> bool:
         known = self.follows.get((left, right))
         if known is None:
-            if len(self.follows) > 1_000_000:
+            if len(self.follows) > 300_000:
                 self.follows.clear()
             known = self.follows[left, right] = self._stay_apart(left, right)
         return known

@@ -55,7 +55,7 @@ class ByteHash:
         return mix(difference * self.inverse[:count])
 
 
-def text_buffers(texts: pa.Array, most: int = 1 << 22) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_buffers(texts: pa.Array, most: int = 1 << 20) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(first row, offsets, bytes) for runs of rows of about ``most`` bytes;
     a longer text forms a run alone.  Nulls are empty."""
     if isinstance(texts, pa.ChunkedArray):

@@ -15,8 +15,9 @@
 
 Two sets at the limit of 0.8 share no band with a probability of about 1e-7.
 Defined results for odd input: a null text, or one without words, is linked
-with nothing; a text shorter than a shingle is one shingle; columns other than
-``doc_id`` and ``text`` are ignored.
+with nothing; a text shorter than a shingle is one shingle; a document without
+an id belongs to those with an equal set, and is kept if none of them has an id;
+columns other than ``doc_id`` and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -170,7 +171,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, texts: D
     final = classes.join(parts, F.col("id") == F.col("part_of"), "left").select(*same, F.coalesce("part", "id").alias("part"))
     component = F.when(F.col("n_shingles") > 0, F.col("part")).otherwise(F.col("doc_id"))
     return sets.drop("bands").join(final, same, "left").select("doc_id", "n_shingles", component.alias("component_id")) \
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+        .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,9 +189,9 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     first = F.min(F.struct(F.col("id").isNull(), "id", "row_key"))["row_key"]
     stay = found.where("n_shingles > 0").join(ids, "row_key").groupBy("component_id").agg(first.alias("row_key")) \
         .select("row_key", F.lit(1).alias("linked")).union(found.where("n_shingles = 0").select("row_key", F.lit(0)))
-    numbered = docs.withColumn("row_key", key) \
+    numbered = docs.select(F.struct("*").alias("row"), key.alias("row_key")) \
         .withColumn("nth", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key")))
-    return numbered.join(stay, "row_key").where("linked = 0 OR nth = 1").select(*docs.columns)
+    return numbered.join(stay, "row_key").where("linked = 0 OR nth = 1").select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, source: str) -> DataFrame:

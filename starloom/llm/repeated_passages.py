@@ -93,7 +93,6 @@ def segments(docs: DataFrame, length: int) -> DataFrame:
     stretch that all its strings share begins) of all segments."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
             for row, offsets, data in text_buffers(batch.column(1), PIECE):
                 # A very long text is looked at in pieces that overlap.
                 for at in range(0, max(1, len(data) - length + 1), PIECE) if len(data) > 2 * PIECE else (0,):
@@ -102,12 +101,12 @@ def segments(docs: DataFrame, length: int) -> DataFrame:
                         continue
                     bounds = np.array([0, len(piece)]) if len(data) > 2 * PIECE else offsets
                     text, key, content, first, count, core = _segments(bounds, piece, length)
-                    yield pa.record_batch([pa.array(ids[row + text]), pa.array(key), pa.array(content),
+                    yield pa.record_batch([batch.column(0).take(pa.array(row + text)), pa.array(key), pa.array(content),
                                            pa.array(first + at), pa.array(count.astype(np.int32)), pa.array(core.astype(np.int32))],
                                           ["doc_id", "key", "content", "first", "count", "core"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").where(F.octet_length("text") >= length) \
-        .mapInArrow(cut, "doc_id long, key long, content long, first long, count int, core int")
+    return docs.select("doc_id", "text").where(F.octet_length("text") >= length) \
+        .mapInArrow(cut, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, key long, content long, first long, count int, core int")
 
 
 def _sorted_directly(words: np.ndarray, hashes: ByteHash, starts: np.ndarray, depth: int) -> np.ndarray:
@@ -320,6 +319,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
 def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataFrame:
     """doc_id, n_bytes, spans (from, to: maximal removed runs) and kept (the
     remaining bytes) of every document."""
+    # Documents are told apart by id and text; where both are equal, so are the spans.
+    docs = docs.select(F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("hash")).alias("doc_id"), "text")
     spans = repeated_spans(docs, length, crowd).groupBy(F.col("doc_id").alias("span_id")) \
         .agg(F.collect_list(F.struct("from", "to")).alias("spans"))
 
@@ -340,8 +341,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
             yield pa.record_batch([batch.column(0), pa.array(map(len, batch.column(1).to_pylist()), pa.int64()),
                                    pa.array(removed, kind), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).cast("binary").alias("text")) \
-        .join(spans, F.col("doc_id") == F.col("span_id"), "left").select("doc_id", "text", "spans") \
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")) \
+        .join(spans, F.col("doc_id") == F.col("span_id"), "left").select("doc_id.id", "text", "spans") \
         .mapInArrow(remove, "doc_id long, n_bytes long, spans array<struct<from: long, to: long>>, kept binary")
 
 

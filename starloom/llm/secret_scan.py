@@ -43,7 +43,8 @@ BASE_RULES = [
 ]
 #: Formats with a fixed prefix that issuers publish.
 ISSUED_RULES = [
-    Rule("key_block", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    # The whole block, or all that follows where its end is missing.
+    Rule("key_block", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----[\s\S]*?(?:-----END [A-Z ]{0,40}PRIVATE KEY-----|\Z)"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_host", r"xox[abeprs]-[A-Za-z0-9-]{10,}"),
 ]
@@ -141,9 +142,11 @@ def with_candidates(docs: DataFrame, rules: list[Rule]) -> tuple[DataFrame, dict
     found = candidates(trigram_index(docs, wanted), queries) if queries else None
     if found is None:
         return docs, {r.kind: F.col("text") for r in rules}
-    found = found.select(F.col("text_key").alias("candidate_key"), F.col("kinds").alias("candidate_kinds"))
-    joined = docs.join(found, text_key() == F.col("candidate_key"), "left")
-    text = {r.kind: F.when(F.array_contains("candidate_kinds", r.kind), F.col("text")) if r.kind in queries
+    longer = "_" * max(map(len, docs.columns))  # clashes with no column of docs
+    key, kinds = f"key{longer}", f"kinds{longer}"
+    found = found.select(F.col("text_key").alias(key), F.col("kinds").alias(kinds))
+    joined = docs.join(found, text_key() == F.col(key), "left")
+    text = {r.kind: F.when(F.array_contains(kinds, r.kind), F.col("text")) if r.kind in queries
             else F.col("text") for r in rules}
     return joined, text
 

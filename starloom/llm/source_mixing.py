@@ -138,9 +138,10 @@ def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     nth = Window.partitionBy("row_key")
     copies = _mixed(docs, **options).select("row_key", F.round(F.try_divide("taken", "size")).cast("int").alias("copies")) \
         .withColumn("nth", F.row_number().over(nth.orderBy(F.desc_nulls_last("copies")))).where("copies > 0")
-    numbered = docs.withColumn("row_key", row_key()).withColumn("nth", F.row_number().over(nth.orderBy("row_key")))
+    numbered = docs.select(F.struct("*").alias("row"), row_key().alias("row_key")) \
+        .withColumn("nth", F.row_number().over(nth.orderBy("row_key")))
     return numbered.join(copies, ["row_key", "nth"]) \
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def run_mix_sources(spark: SparkSession, source: str) -> DataFrame:

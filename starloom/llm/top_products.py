@@ -185,7 +185,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
     """
     spark = vectors.sparkSession
     ensure_checkpoint_dir(spark)
-    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
+    vectors = vectors.select(F.col("vec_id").cast("long"), "embedding").where("vec_id IS NOT NULL")
     width = vectors.agg(F.max(F.size("embedding"))).first()[0] or 0
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
     _, points = _whole_numbers(sample.column("embedding"), scale, max(width, 1))

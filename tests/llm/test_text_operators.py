@@ -216,3 +216,38 @@ def test_dropping_null_and_repeated_ids(spark):
     labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, toxic int")
     mild = toxicity.drop_toxic(spark.createDataFrame(labelled + more, "doc_id long, text string"), labels)
     assert collections.Counter(r.text for r in mild.collect()) == {"a mild river": 22}
+
+
+def test_missing_and_repeated_ids(spark):
+    rng = random.Random(6)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(60))
+    texts = [(None, passage), (1, "x" + passage), (1, "nothing in common"), (2, "only here 0123456789"), (2, "only here 0123456789"), (None, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = collections.Counter((r.doc_id, bytes(r.kept)) for r in repeated_passages.remove_repeats(docs, 12).collect())
+    assert found == {(None, b""): 2, (1, b"x"): 1, (1, b"nothing in common"): 1, (2, b""): 2}
+    vectors = spark.createDataFrame([(None, [1.0]), (0, [1.0]), (3, [2.0])], "vec_id long, embedding array<double>")
+    assert [(r.query_id, r.vec_id) for r in top_products.top_products(vectors, F.col("vec_id") == 0).collect()] == [(0, 3)]
+    near = near_duplicates.near_duplicates(spark.createDataFrame([(None, LONG), (4, LONG), (None, "a b")], "doc_id long, text string"))
+    assert sorted((r.component_id or 0, r.kept) for r in near.collect()) == [(0, True), (4, False), (4, True)]
+
+
+def test_columns_that_clash_with_helpers(spark):
+    names = ["copies", "copy", "nth", "row", "row_key", "linked", "key", "kinds", "candidate_kinds", "text_key", "component_id"]
+    docs = spark.createDataFrame([(1, LONG, "a"), (2, LONG, "a"), (3, "password = abcdefghijklmnop", None)],
+                                 "doc_id long, text string, source string")
+    docs = docs.select("*", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    for operator, ids in ((source_mixing.repeat_documents, None), (near_duplicates.drop_near_duplicates, [1, 3]),
+                          (secret_scan.redact_secrets, [1, 2, 3])):
+        found = operator(docs)
+        assert found.columns == docs.columns
+        kept = found.orderBy("doc_id").collect()
+        assert ids is None or [r.doc_id for r in kept] == ids
+        assert all(list(r)[3:] == list(range(len(names))) for r in kept)
+
+
+def test_private_keys_go_as_a_whole(spark):
+    # The key is made up.
+    begin, body, end = "-----BEGIN RSA PRIVATE KEY-----", "\nMIIEmadeUpForThisTest\nAbCd==\n", "-----END RSA PRIVATE KEY-----"
+    docs = spark.createDataFrame([(1, f"see {begin}{body}{end} here"), (2, f"see {begin}{body}")], "doc_id long, text string")
+    clean = rows(secret_scan.redact_secrets(docs))
+    assert clean[1].text == "see [secret] here" and clean[2].text.strip() == "see [secret]"
