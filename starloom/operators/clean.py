@@ -54,16 +54,48 @@ def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     return nan_to_null(df, values.keys()).fillna(dict(values))
 
 
-def impute_median(df: DataFrame, column: str, approximate: bool = False) -> DataFrame:
-    """Fill a column's missing values with the median of its present values.
+def exact_median(df: DataFrame, column: str, ranges: int = 1000, few: int = 100_000) -> float | None:
+    """Median of a number column's present values; the mean of the two middle
+    ones for an even count, None without any.
 
-    The exact median interpolates between the two middle values for an even
-    count.  It is computed as one global aggregate used as a scalar
-    subquery: Spark evaluates it once and every task reads the value.
+    Values are counted by range, and only the range that holds the middle is
+    looked at again, in finer ranges, until it has at most ``few`` rows.  So no
+    task ever holds all distinct values, as a one-step exact median would.
     """
+    value = F.col(column).cast("double")
+    rows = nan_to_null(df.select(value.alias("v")), ["v"]).where("v IS NOT NULL")
+    count, low, high = rows.agg(F.count("v"), F.min("v"), F.max("v")).first()
+    if not count:
+        return None
+    first, second, inside = (count - 1) // 2, count // 2, count  # places of the middle values in the current range
+    while low < high and inside > few:
+        share = F.nanvl((F.col("v") - low) / (high - low), F.lit(0.5))
+        number = F.when(F.col("v") == low, 0).when(F.col("v") == high, ranges).otherwise(F.least(F.floor(share * ranges), F.lit(ranges - 1)))
+        found = rows.where(F.col("v").between(low, high)).groupBy(number.alias("range")) \
+            .agg(F.count("v").alias("n"), F.min("v").alias("low"), F.max("v").alias("high")).orderBy("low").collect()
+        before = 0
+        for place, part in enumerate(found):
+            if first < before + part["n"]:
+                break
+            before += part["n"]
+        if second >= before + part["n"]:  # the middle values lie in neighbouring ranges
+            return (part["high"] + found[place + 1]["low"]) / 2
+        low, high, inside = part["low"], part["high"], part["n"]
+        first, second = first - before, second - before
+    if low == high:
+        return low
+    middle = rows.where(F.col("v").between(low, high)).orderBy("v").offset(first).limit(second - first + 1).collect()
+    return sum(r["v"] for r in middle) / len(middle)
+
+
+def impute_median(df: DataFrame, column: str, approximate: bool = False) -> DataFrame:
+    """Fill a column's missing values with the median of its present values,
+    exact (see ``exact_median``) or approximate."""
     clean = nan_to_null(df, [column])
-    med = F.percentile_approx(column, 0.5) if approximate else F.median(column)
-    median = clean.agg(med.cast("double").alias("__median")).scalar()
+    if approximate:
+        median = clean.agg(F.percentile_approx(column, 0.5).cast("double").alias("__median")).scalar()
+    else:
+        median = F.lit(exact_median(clean, column)).cast("double")
     return clean.withColumn(column, F.coalesce(F.col(column), median))
 
 

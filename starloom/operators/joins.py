@@ -1,68 +1,50 @@
-"""Equi-joins used by the models.
-
-No join here forces a strategy on a side whose size depends on the data:
-Spark's size check (``autoBroadcastJoinThreshold``) and adaptive execution
-choose broadcast or sort-merge at run time, and adaptive skew handling splits
-a hot key's partition.  Only tables whose size is fixed by their domain (a
-code book, the 25 nations) are broadcast explicitly.
-"""
+"""As-of join: what held at the time of each row."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-
-def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def left_enrich(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Left join: misses give NULLs, repeated matches multiply rows."""
-    return left.join(right, on, "left")
-
-
-def anti_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Rows of ``left`` without a match in ``right``."""
-    return left.join(right, on, "left_anti")
+DAY_MS = 86_400_000
 
 
-def lookup_first(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
-                 take: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """At most one match per left row: ``right`` is first reduced to the row
-    with the smallest ``order_by`` per key (a partial aggregate, so a hot key
-    costs no more than a cold one), then left-joined."""
-    best = right.groupBy(*[F.col(k).alias(f"__k{i}") for i, k in enumerate(right_keys)]).agg(
-        F.min_by(F.struct(*take), F.struct(*order_by)).alias("__best")
-    )
-    cond = [F.col(lk).eqNullSafe(F.col(f"__k{i}")) & F.col(lk).isNotNull() for i, lk in enumerate(left_keys)]
-    out = left.join(best, cond, "left")
-    return out.select(*left.columns, *[F.col(f"__best.{t}").alias(t) for t in take])
+def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], order: Sequence[str], take: Sequence[str],
+               same_time: bool = True, width: int = DAY_MS) -> DataFrame:
+    """Add to each row of ``left`` the columns ``take`` of the latest row of
+    ``right`` with the same keys that came before it.
 
+    Both sides hold ``keys`` and ``order``; the first column of ``order`` is a
+    number that grows with time, the others settle the order within one moment.
+    With ``same_time`` a row of ``right`` at exactly the same place counts as
+    before.  Of several rows at one place the greatest values of ``take`` hold.
+    Rows without an earlier one, or with a NULL key, get NULLs.
 
-def join_chain(base: DataFrame, steps: Sequence[tuple[DataFrame, Column | str | list, str]]) -> DataFrame:
-    """Follow a chain of foreign keys: each step is (table, condition, how)."""
-    out = base
-    for table, cond, how in steps:
-        out = out.join(table, cond, how)
-    return out
-
-
-def role_join(df: DataFrame, dim: DataFrame, roles: Sequence[tuple[str, str, str, str]]) -> DataFrame:
-    """Join one dimension several times under different roles.
-
-    Each role is (foreign key column, dimension key column, prefix, how); the
-    dimension's columns arrive renamed with the prefix.
+    Both sides are merged in time order and the last value is carried on, so
+    there is no range join.  Each key's timeline is cut into stretches of
+    ``width``, and what held at the end of one opens the next: a key with very
+    many rows is spread over as many tasks as it has stretches.
     """
-    out = df
-    for fk, dk, prefix, how in roles:
-        aliased = dim.select(*[F.col(c).alias(f"{prefix}{c}") for c in dim.columns])
-        out = out.join(aliased, F.col(fk) == F.col(f"{prefix}{dk}"), how)
-    return out
-
-
-def join_ci(left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "left") -> DataFrame:
-    """Join on keys compared after lower-casing."""
-    return left.join(right, F.lower(left[left_key]) == F.lower(right[right_key]), how)
+    places = [f"order{i}" for i in range(len(order))]
+    names = [f"key{i}" for i in range(len(keys))]
+
+    def side(rows: DataFrame, row, value, turn: int) -> DataFrame:
+        return rows.select(row.alias("row"), value.alias("value"), F.lit(turn).alias("turn"),
+                           *[F.col(k).alias(n) for k, n in zip(keys, names)], *[F.col(o).alias(p) for o, p in zip(order, places)],
+                           F.floor(F.col(order[0]) / width).alias("stretch"))
+
+    row_type, value_type = left.select(F.struct("*").alias("x")).schema["x"].dataType, right.select(F.struct(*take).alias("x")).schema["x"].dataType
+    known = right.dropna(subset=[*keys, order[0]])
+    merged = side(left, F.struct("*"), F.lit(None).cast(value_type), 1 if same_time else 0) \
+        .unionByName(side(known, F.lit(None).cast(row_type), F.struct(*take), 0 if same_time else 1))
+    last = F.max(F.when(F.col("value").isNotNull(), F.struct(*places, "value")))["value"]
+    before = Window.partitionBy(*names).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    opening = merged.groupBy(*names, "stretch").agg(last.alias("value")) \
+        .withColumn("value", F.last("value", ignorenulls=True).over(before)).where("value IS NOT NULL")
+    # Opening rows have no place, so they sort before all others of their stretch.
+    merged = merged.unionByName(opening.withColumn("turn", F.lit(0)), allowMissingColumns=True)
+    so_far = Window.partitionBy(*names, "stretch").orderBy(*places, "turn", "value").rowsBetween(Window.unboundedPreceding, 0)
+    return merged.withColumn("held", F.last("value", ignorenulls=True).over(so_far)).where("row IS NOT NULL") \
+        .select("row.*", *[F.col("held")[t].alias(t) for t in take])

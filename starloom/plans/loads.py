@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from starloom.functions.scalars import as_int, hash_key
 from starloom.functions.time import from_epoch_ms
-from starloom.operators.layout import key_lookup, query_table, spread_by_folder, write_layout
-from starloom.operators.merges import first_per_key, last_per_key, surrogate_key, upsert_columns
+from starloom.operators.layout import LookupTable, key_lookup, query_table, spread_by_folder, store_lookup_table, write_layout
+from starloom.operators.merges import first_per_key, last_per_key, surrogate_key, upsert_columns, upsert_last
 from starloom.operators.quality import check_expected, check_has_rows, check_not_null, gate, table_checks, union_checks
 from starloom.plans import plays as P
 from starloom.session import new_run_dir, new_version
@@ -381,53 +381,67 @@ def run_session_lookup_tables(spark: SparkSession, source: str) -> DataFrame:
                                      F.col("itemInSession").alias("item_in_session"), "artist", "song", "length")
 
 
-def session_item(log: DataFrame, session_id: int = 1, item_in_session: int = 0) -> DataFrame:
-    """Artist, song and length at one position of one session.  The key
-    equalities reach the Parquet scan, so only matching row groups are read."""
-    rows = log.where((F.col("sessionId") == session_id) & (F.col("itemInSession") == item_in_session))
-    return keyed_table(rows, "sessions").select("artist", "song", "length")
+LOOKUP_TABLES = {
+    "sessions": LookupTable("play_sessions", *KEYED_TABLES["sessions"][:2], "sessionId"),
+    "user_sessions": LookupTable("play_user_sessions", *KEYED_TABLES["user_sessions"][:2], "sessionId"),
+    "song_listeners": LookupTable("play_song_listeners", *KEYED_TABLES["song_listeners"][:2], "song"),
+}
+
+
+def load_lookup_table(log: DataFrame, name: str, target: str, stored: DataFrame | None = None) -> DataFrame:
+    """Write one keyed table under its fixed name.  With ``stored``, the table
+    as loaded before, rows of ``log`` replace stored rows with their key."""
+    new = keyed_table(log, name)
+    table = LOOKUP_TABLES[name]
+    if stored is not None:
+        new = upsert_last(stored, new, [*table.partition_key, *table.clustering], [])
+    return store_lookup_table(new, table, target)
+
+
+def look_up(stored: DataFrame, name: str, **equals) -> DataFrame:
+    """Rows of a keyed table by its key; one bucket is read."""
+    return key_lookup(stored, LOOKUP_TABLES[name].partition_key, LOOKUP_TABLES[name].clustering, **equals)
+
 
+def session_item(sessions: DataFrame, session_id: int = 1, item_in_session: int = 0) -> DataFrame:
+    """Artist, song and length at one position of one session."""
+    return look_up(sessions, "sessions", sessionId=session_id, itemInSession=item_in_session).select("artist", "song", "length")
 
-def session_playlist(log: DataFrame, user: str = "880001", session_id: int | None = None) -> DataFrame:
+
+def session_playlist(user_sessions: DataFrame, user: str = "880001", session_id: int | None = None) -> DataFrame:
     """A user's session in play order with the user's name; by default the
     user's first session."""
-    rows = log.where(F.col("userId") == user)
     if session_id is None:
-        first = _keyed_rows(rows).agg(F.min("sessionId").alias("__s"))
-        rows = rows.join(F.broadcast(first), F.col("sessionId") == F.col("__s")).drop("__s")
-    else:
-        rows = rows.where(F.col("sessionId") == session_id)
-    table = keyed_table(rows, "user_sessions")
-    return table.select(F.col("itemInSession").alias("item_in_session"), "artist", "song",
-                        F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name")) \
-        .orderBy("item_in_session")
-
-
-def song_listeners(log: DataFrame, song: str | None = None) -> DataFrame:
-    """Every user who played a song title, with the name on the user's last
-    row; by default the title with the most NextSong rows."""
-    if song is None:
-        counts = (log.where((F.col("page") == "NextSong") & F.col("song").isNotNull())
-                  .groupBy("song").agg(F.count(F.lit(1)).alias("n")))
-        best = counts.orderBy(F.col("n").desc(), F.col("song").asc_nulls_last()).limit(1).select(F.col("song").alias("__song"))
-        rows = log.join(F.broadcast(best), F.col("song") == F.col("__song")).drop("__song")
-    else:
-        rows = log.where(F.col("song") == song)
-    return keyed_table(rows, "song_listeners").select(F.col("userId").alias("user_id"),
-                                                      F.col("firstName").alias("first_name"),
-                                                      F.col("lastName").alias("last_name"))
+        session_id = user_sessions.where(F.col("userId") == user).agg(F.min("sessionId")).first()[0]
+    return look_up(user_sessions, "user_sessions", userId=user, sessionId=session_id).select(
+        F.col("itemInSession").alias("item_in_session"), "artist", "song",
+        F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"))
+
+
+def most_played_title(log: DataFrame) -> str | None:
+    """The title with the most NextSong rows, the smallest of equals."""
+    counts = log.where((F.col("page") == "NextSong") & F.col("song").isNotNull()).groupBy("song").count()
+    best = counts.orderBy(F.desc("count"), "song").first()
+    return best and best["song"]
+
+
+def song_listeners(listeners: DataFrame, song: str | None) -> DataFrame:
+    """Every user who played a song title, with the name on the user's last row."""
+    return look_up(listeners, "song_listeners", song=song).select(
+        F.col("userId").alias("user_id"), F.col("firstName").alias("first_name"), F.col("lastName").alias("last_name"))
 
 
 def run_session_item(spark: SparkSession, source: str) -> DataFrame:
-    return session_item(P.load_log(spark, source))
+    return session_item(load_lookup_table(P.load_log(spark, source), "sessions", new_run_dir(spark, "sessions")))
 
 
 def run_session_playlist(spark: SparkSession, source: str) -> DataFrame:
-    return session_playlist(P.load_log(spark, source))
+    return session_playlist(load_lookup_table(P.load_log(spark, source), "user_sessions", new_run_dir(spark, "user_sessions")))
 
 
 def run_song_listeners(spark: SparkSession, source: str) -> DataFrame:
-    return song_listeners(P.load_log(spark, source))
+    log = P.load_log(spark, source)
+    return song_listeners(load_lookup_table(log, "song_listeners", new_run_dir(spark, "song_listeners")), most_played_title(log))
 
 
 # --------------------------------------------------------------------------- consolidated CSV

@@ -14,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.dependencies import find_dependencies, join_split, split_plan
 from starloom.operators.merges import surrogate_key
+from starloom.operators.quality import DataQualityError
 from starloom.plans import plays as P
 from starloom.session import ensure_checkpoint_dir, new_run_dir
 
@@ -38,12 +40,32 @@ def extract_dimension(df: DataFrame, columns: Sequence[str], key: str) -> tuple[
     return joined, lookup.select(key, *columns)
 
 
-def split_parent_child(df: DataFrame, key: str, parent_columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Second normal form: a parent table of ``key`` and ``parent_columns``
-    (distinct) and a child table of ``key`` with the remaining columns."""
-    parent = df.select(key, *parent_columns).distinct()
-    child = df.select(key, *[c for c in df.columns if c not in parent_columns and c != key])
-    return parent, child
+def split_by_dependencies(rows: DataFrame, target: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Find which columns of ``rows`` determine which others, and write its
+    distinct rows as tables split along such dependencies.
+
+    Returns the minimal dependencies and the tables by name: ``rest`` and one
+    ``by_<key>`` for each determinant, with what it fixes.  The load fails if
+    joining them doesn't give the distinct rows back.
+    """
+    spark = rows.sparkSession
+    found = find_dependencies(rows)
+    report = spark.createDataFrame([(",".join(sorted(d.determinant)), d.dependent, d.values) for d in found],
+                                   "determinant string, dependent string, determinant_values long")
+    distinct, parts, tables = rows.distinct(), [], {}
+    for key, columns in split_plan(rows.columns, distinct.count(), found):
+        name = "by_" + "_".join(key) if key else "rest"
+        rows.select(*key, *columns).distinct().write.parquet(f"{target}/{name}")
+        tables[name] = spark.read.parquet(f"{target}/{name}")
+        parts.append((key, tables[name]))
+    restored = join_split(parts).select(*rows.columns)
+    if restored.exceptAll(distinct).limit(1).count() or distinct.exceptAll(restored).limit(1).count():
+        raise DataQualityError(f"the tables below {target} don't join back to the rows they come from")
+    return report, tables
+
+
+def run_catalog_dependencies(spark: SparkSession, source: str) -> DataFrame:
+    return split_by_dependencies(P.load_catalog(spark, source), new_run_dir(spark, "catalog_dependencies"))[0]
 
 
 ARTIST_COLUMNS = ["artist_id", "artist_name", "artist_location", "artist_latitude", "artist_longitude"]

@@ -100,22 +100,24 @@ FROM r ORDER BY addresses DESC, district LIMIT 10"""
 
 
 def revenue_by_month(pay: DataFrame) -> DataFrame:
-    """Revenue per month number, all years merged, highest first."""
-    return (pay.groupBy(F.month("payment_date").alias("month")).agg(F.sum("amount").alias("revenue"))
+    """Revenue per month number, all years merged, highest first.  Payments
+    without a date belong to no month."""
+    return (pay.where("payment_date IS NOT NULL").groupBy(F.month("payment_date").alias("month")).agg(F.sum("amount").alias("revenue"))
             .orderBy(F.col("revenue").desc(), F.col("month")))
 
 
 REVENUE_BY_MONTH_SQL = f"""WITH {PAYMENTS_CTE}
-SELECT CAST(month(payment_date) AS INT) AS month, sum(amount) AS revenue FROM pay GROUP BY 1 ORDER BY 2 DESC"""
+SELECT CAST(month(payment_date) AS INT) AS month, sum(amount) AS revenue FROM pay WHERE payment_date IS NOT NULL GROUP BY 1 ORDER BY 2 DESC"""
 
 
 def revenue_cube_3nf(pay: DataFrame) -> DataFrame:
     """Revenue by title, month number and customer city from the normalized tables."""
-    return pay.groupBy("title", F.month("payment_date").alias("month"), "city").agg(F.sum("amount").alias("revenue"))
+    return pay.where("payment_date IS NOT NULL").groupBy("title", F.month("payment_date").alias("month"), "city").agg(F.sum("amount").alias("revenue"))
 
 
 REVENUE_CUBE_SQL = f"""WITH {PAYMENTS_CTE}
-SELECT title, CAST(month(payment_date) AS INT) AS month, city, sum(amount) AS revenue FROM pay GROUP BY 1, 2, 3"""
+SELECT title, CAST(month(payment_date) AS INT) AS month, city, sum(amount) AS revenue FROM pay
+WHERE payment_date IS NOT NULL GROUP BY 1, 2, 3"""
 
 
 def big_spenders(orders: DataFrame, customer: DataFrame, lineitem: DataFrame, part: DataFrame,
@@ -237,7 +239,11 @@ def build_rental_star(spark: SparkSession, source: str, target: str) -> dict[str
     """Write the sales star under ``target``, check its foreign keys and
     return the written tables."""
     star = rental_star(*_t(spark, source, "lineitem", "orders", "customer", "part", "supplier", "nation", "region"))
-    for name in STAR_TABLES:
+    star["fact_sales"].write.mode("errorifexists").parquet(f"{target}/fact_sales")
+    # The dates that occur are read from the stored fact instead of joining the payments again.
+    sold = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    star["dim_date"] = dim_date(spark.read.parquet(f"{target}/fact_sales").select(sold.alias("date")), "date")
+    for name in STAR_TABLES[:-1]:
         star[name].write.mode("errorifexists").parquet(f"{target}/{name}")
     written = {name: spark.read.parquet(f"{target}/{name}") for name in STAR_TABLES}
     gate(star_checks(written))
@@ -247,11 +253,10 @@ def build_rental_star(spark: SparkSession, source: str, target: str) -> dict[str
 def revenue_cube_star(star: dict[str, DataFrame]) -> DataFrame:
     """Revenue by title, month and customer city from the star.
 
-    The dimensions are left-joined so a fact row whose date is unknown (a
-    NULL key) still counts, under a NULL month, as it does in the
+    Sales without a date belong to no month and are left out, as in the
     normalized form."""
     return (star["fact_sales"]
-            .join(star["dim_date"].select("date_key", "month"), "date_key", "left")
+            .join(star["dim_date"].select("date_key", "month"), "date_key")
             .join(star["dim_movie"].select("movie_key", "title"), "movie_key", "left")
             .join(star["dim_customer"].select("customer_key", "city"), "customer_key", "left")
             .groupBy("title", "month", "city").agg(F.sum("sales_amount").alias("revenue")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.scalars import as_int
 from starloom.functions.time import from_epoch_ms
+from starloom.operators.joins import as_of_join
 from starloom.operators.merges import surrogate_key
 from starloom.plans import plays as P
 from starloom.session import ensure_checkpoint_dir
@@ -133,3 +134,34 @@ def run_catalog_match_repair(spark: SparkSession, source: str) -> DataFrame:
 
 def run_songs_played_together(spark: SparkSession, source: str) -> DataFrame:
     return songs_played_together(P.load_log(spark, source))
+
+
+FEEDBACK = {"Thumbs Up": "thumbs_up", "Thumbs Down": "thumbs_down", "Add to Playlist": "playlist_adds"}
+
+
+def song_feedback(log: DataFrame) -> DataFrame:
+    """Per song its plays and the thumbs and playlist adds that it got.
+
+    Feedback names no song: it belongs to the play that came last before it in
+    its session.  Feedback without one is counted in a row without a song.
+    """
+    events = P.events(log.where(F.col("page").isin("NextSong", *FEEDBACK)))
+    plays = events.where("page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL").select("sessionId", "ts", "itemInSession", "song", "artist")
+    given = events.where(F.col("page").isin(*FEEDBACK)).select("sessionId", "ts", "itemInSession", "page")
+    credited = as_of_join(given, plays, ["sessionId"], ["ts", "itemInSession"], ["song", "artist"], same_time=False)
+    return plays.withColumn("page", F.lit("NextSong")).unionByName(credited).groupBy("song", "artist").agg(*[
+        F.count_if(F.col("page") == page).alias(name) for page, name in {"NextSong": "plays", **FEEDBACK}.items()])
+
+
+SONG_FEEDBACK_SQL = f"""WITH {P.EVENTS_CTE}, s AS (SELECT * FROM p WHERE song IS NOT NULL AND artist IS NOT NULL),
+f AS (SELECT row_number() OVER () AS n, sessionId, ts, itemInSession, page FROM ev WHERE page IN ('Thumbs Up', 'Thumbs Down', 'Add to Playlist')),
+c AS (SELECT f.n, any_value(f.page) AS page, arg_max({{'s': s.song, 'a': s.artist}}, (s.ts, s.itemInSession, s.song, s.artist)) AS h
+      FROM f LEFT JOIN s ON s.sessionId = f.sessionId AND (s.ts, s.itemInSession) < (f.ts, f.itemInSession) GROUP BY f.n),
+r AS (SELECT song, artist, page FROM s UNION ALL SELECT h.s, h.a, page FROM c)
+SELECT song, artist, count(*) FILTER (WHERE page = 'NextSong') AS plays, count(*) FILTER (WHERE page = 'Thumbs Up') AS thumbs_up,
+       count(*) FILTER (WHERE page = 'Thumbs Down') AS thumbs_down, count(*) FILTER (WHERE page = 'Add to Playlist') AS playlist_adds
+FROM r GROUP BY ALL"""
+
+
+def run_song_feedback(spark: SparkSession, source: str) -> DataFrame:
+    return song_feedback(P.load_log(spark, source))
