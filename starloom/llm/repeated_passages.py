@@ -286,7 +286,7 @@ def _repeated_runs(cut: DataFrame, place: list[str], with_bytes: Callable[[DataF
     found = few.repartition("key").sortWithinPartitions("key") \
         .mapInArrow(_sorted_segments(length), "key long, content long, from long, to long")
     many = with_bytes(shared.where(F.col("kinds") > crowd)).select("key", "content", "count", "core", "bytes").checkpoint()
-    pieces = _narrower(many, widths[0], length)
+    pieces = _narrower(many, widths[0], length).checkpoint()
     sources = many.select(F.col("key").alias("many_key"), F.col("content").alias("many_content"), F.col("bytes").alias("all"))
 
     def cut_out(rows: DataFrame) -> DataFrame:
