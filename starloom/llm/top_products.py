@@ -235,7 +235,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20, scale: float
         order = np.argsort(-(tree.cells @ tree.cells[cell]), kind="stable")
         promising[cell, order[:int(np.searchsorted(np.cumsum(held[order]), 2 * k)) + 1]] = True
     first = _top(search(promising), k).checkpoint()
-    worst = np.full(cells, NOTHING)
+    worst = np.where(asked > 0, NOTHING, np.inf)  # cells without queries rule nothing in
     scores = first.groupBy("query_id").agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n"))
     known = rows.where("is_query").select("vec_id", "cell").join(scores, F.col("vec_id") == F.col("query_id"), "left")
     for r in known.groupBy("cell").agg(F.min("least").alias("least"), F.min(F.coalesce("n", F.lit(0))).alias("n")).collect():
