@@ -443,6 +443,44 @@ def run_visitors_per_night(spark: SparkSession, source: str) -> DataFrame:
     return visitors_per_night(read_table(spark, source, "arrival_records"), _codes(spark, source))
 
 
+def arrivals_origin_demographics(raw: DataFrame, codes: DataFrame, demo: DataFrame) -> DataFrame:
+    """For each country of residence, the foreign-born share and median age of
+    the states its travellers go to, each arrival counting once.
+
+    A state's figures come from its cities whose foreign-born number is known,
+    weighted by population.  Arrivals are counted per country and state before
+    they meet the states.
+    """
+    cities = nan_to_null(demo).groupBy("City", "State_Code", "Total_Population") \
+        .agg(F.max("Foreign_born").alias("born"), F.max("Median_Age").alias("age")).where("born IS NOT NULL")
+    people = F.sum("Total_Population")
+    states = cities.groupBy("State_Code").agg((F.sum("born") / people).alias("share"),
+                                              (F.sum(F.col("age") * F.col("Total_Population")) / people).alias("age"))
+    pairs = records(raw).where("i94res IS NOT NULL").groupBy(F.col("i94res").cast("int").alias("country_code"), "i94addr") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    countries = section(codes, "countries").groupBy("code_int").agg(F.min("label").alias("country"))
+    found = pairs.join(states, F.col("i94addr") == F.col("State_Code")).groupBy("country_code").agg(
+        F.sum("n").alias("arrivals"), (F.sum(F.col("n") * F.col("share")) / F.sum("n")).alias("foreign_born_share"),
+        (F.sum(F.col("n") * F.col("age")) / F.sum("n")).alias("median_age"))
+    return found.join(countries, F.col("country_code") == F.col("code_int"), "left") \
+        .select("country_code", "country", "arrivals", "foreign_born_share", "median_age")
+
+
+ARRIVALS_ORIGIN_DEMOGRAPHICS_SQL = f"""WITH {CODE_BOOK_CTE}, {RECORDS_CTE},
+c AS (SELECT State_Code, Total_Population AS people, max(Foreign_born) FILTER (WHERE NOT isnan(Foreign_born)) AS born,
+             max(Median_Age) FILTER (WHERE NOT isnan(Median_Age)) AS age FROM city_demographics GROUP BY City, State_Code, Total_Population),
+s AS (SELECT State_Code, sum(born) / sum(people) AS share, sum(age * people) / sum(people) AS age FROM c WHERE born IS NOT NULL GROUP BY 1),
+k AS (SELECT TRY_CAST(code AS INTEGER) AS code, min(label) AS country FROM codes WHERE section = 'countries' GROUP BY 1)
+SELECT CAST(i94res AS INT) AS country_code, any_value(country) AS country, count(*) AS arrivals,
+       avg(share) AS foreign_born_share, avg(age) AS median_age
+FROM r JOIN s ON i94addr = State_Code LEFT JOIN k ON k.code = CAST(i94res AS INT) WHERE i94res IS NOT NULL GROUP BY 1"""
+
+
+def run_arrivals_origin_demographics(spark: SparkSession, source: str) -> DataFrame:
+    return arrivals_origin_demographics(read_table(spark, source, "arrival_records"), _codes(spark, source),
+                                        read_table(spark, source, "city_demographics"))
+
+
 def _codes(spark, source):
     return code_tables(read_table(spark, source, "label_lines"))
 

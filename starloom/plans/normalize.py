@@ -18,7 +18,7 @@ from starloom.operators.dependencies import find_dependencies, join_split, split
 from starloom.operators.merges import surrogate_key
 from starloom.operators.quality import DataQualityError
 from starloom.plans import plays as P
-from starloom.session import ensure_checkpoint_dir, new_run_dir
+from starloom.session import ensure_checkpoint_dir, new_run_dir, new_version
 
 
 def extract_dimension(df: DataFrame, columns: Sequence[str], key: str) -> tuple[DataFrame, DataFrame]:
@@ -73,8 +73,8 @@ ARTIST_COLUMNS = ["artist_id", "artist_name", "artist_location", "artist_latitud
 
 def normalize_catalog(catalog: DataFrame, target: str) -> dict[str, DataFrame]:
     """Split the flat song catalog into songs and an artist lookup, write
-    both under ``target`` and return them read back."""
-    spark = catalog.sparkSession
+    both as a new version below ``target`` and return them read back."""
+    spark, target = catalog.sparkSession, new_version(target)
     flat = catalog.select("song_id", "title", "year", "duration", *ARTIST_COLUMNS)
     songs, artists = extract_dimension(flat, ARTIST_COLUMNS, "artist_key")
     artists.write.mode("errorifexists").parquet(f"{target}/artists")
@@ -89,8 +89,9 @@ SESSION_COLUMNS = ["sessionId", "userId", "firstName", "lastName", "gender", "re
 def normalize_events(log: DataFrame, target: str) -> dict[str, DataFrame]:
     """Second normal form of the play log: what holds for a whole session
     moves to a parent table, one row per distinct tuple; each event keeps the
-    parent's key.  Both tables are written under ``target`` and read back."""
-    spark = log.sparkSession
+    parent's key.  Both tables are written as a new version below ``target``
+    and read back."""
+    spark, target = log.sparkSession, new_version(target)
     events, sessions = extract_dimension(P.events(log), SESSION_COLUMNS, "session_key")
     sessions.write.parquet(f"{target}/sessions")
     events.select("session_key", F.col("itemInSession").alias("item_in_session"), "ts", "page", "auth", "method", "status",

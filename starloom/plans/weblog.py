@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators import ordering
 from starloom.operators.text import ACCESS_LOG_COLUMNS, parse_access_log
-from starloom.session import new_run_dir
+from starloom.session import new_run_dir, new_version
 from starloom.sources.tables import read_table
 
 
@@ -23,14 +23,15 @@ def requests(lines: DataFrame) -> DataFrame:
 
 
 def ingest_access_log(lines: DataFrame, target: str) -> dict:
-    """Parse every line once and write the result to ``target/parsed``,
+    """Parse every line once and write the result, as a new version below
+    ``target``, to ``parsed``,
     partitioned by validity: the ``status=valid`` part is the requests
     table (read back through a partition filter, so it is written only
     once), and the raw line is kept only on invalid rows.  The invalid
-    lines, unchanged, are also written to ``target/quarantine`` and the
-    counts of valid and invalid lines to ``target/counts``.
+    lines, unchanged, are also written to ``quarantine`` and the counts of
+    valid and invalid lines to ``counts``.
     """
-    spark = lines.sparkSession
+    spark, target = lines.sparkSession, new_version(target)
     parsed = parse_access_log(lines)
     status = F.when(F.col("is_valid"), F.lit("valid")).otherwise(F.lit("invalid"))
     parsed.select(*ACCESS_LOG_COLUMNS, F.when(~F.col("is_valid"), F.col("line")).alias("line"),

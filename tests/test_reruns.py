@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from starloom.operators.quality import DataQualityError, check_expected, gate
 from starloom.operators.text import parse_access_log
-from starloom.plans import loads
+from starloom.plans import loads, normalize, plays, weblog
 from starloom.session import new_run_dir
 from starloom.sources.files import current_version, stage_json
-from starloom.sources.tables import PLAY_LOG_SCHEMA, SONG_CATALOG_SCHEMA
+from starloom.sources.tables import PLAY_LOG_SCHEMA, SONG_CATALOG_SCHEMA, read_table
 
 TS = 1710000000000
 
@@ -94,3 +94,13 @@ def test_backfill_reads_only_its_months(spark):
     table = loads.backfill_months(log_of(spark, play(), outside), catalog_of(spark, "S"), new_run_dir(spark, "test"),
                                   "2024-03", "2024-03")
     assert [r.month for r in table.collect()] == [3]
+
+
+def test_loads_can_be_repeated_into_one_target(spark, odd):
+    log, catalog = plays.load_log(spark, odd), plays.load_catalog(spark, odd)
+    lines = read_table(spark, odd, "access_log_lines")
+    for load, rows, name in ((weblog.ingest_access_log, lines, "requests"), (normalize.normalize_catalog, catalog, "songs"),
+                             (normalize.normalize_events, log, "events")):
+        target = new_run_dir(spark, "test")
+        first, again = load(rows, target)[name], load(rows, target)[name]
+        assert first.count() == again.count() > 0 and first.exceptAll(again).count() == 0

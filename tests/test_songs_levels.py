@@ -15,11 +15,12 @@ CASES = [(songs.run_catalog_match_repair, songs.REPAIR_CATALOG_MATCH_SQL),
          (levels.run_user_level_history, levels.USER_LEVEL_HISTORY_SQL),
          (loads.run_star_expected_checks, loads.STAR_EXPECTED_CHECKS_SQL),
          (arrivals.run_visitors_per_night, arrivals.VISITORS_PER_NIGHT_SQL),
+         (arrivals.run_arrivals_origin_demographics, arrivals.ARRIVALS_ORIGIN_DEMOGRAPHICS_SQL),
          (lambda spark, source: songs.run_play_fact_single_match(spark, source).drop("songplay_id"), songs.SINGLE_MATCH_SQL)]
 
 
 @pytest.mark.parametrize("which", ["sf01", "odd"])
-@pytest.mark.parametrize("run,sql", CASES, ids=["repair", "together", "levels", "checks", "nights", "single_match"])
+@pytest.mark.parametrize("run,sql", CASES, ids=["repair", "together", "levels", "checks", "nights", "origins", "single_match"])
 def test_matches_sql(spark, request, which, run, sql):
     source = request.getfixturevalue(which)
     assert_same(run(spark, source), sql, source)
