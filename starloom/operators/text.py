@@ -29,27 +29,31 @@ def parse_access_log(lines: DataFrame, column: str = "value") -> DataFrame:
     A size of ``-`` becomes 0.
     """
     v = F.col(column)
-    matches = v.rlike(ACCESS_LOG_PATTERN)
-    part = lambda i: F.regexp_extract(v, ACCESS_LOG_PATTERN, i)
+    # One match a line puts each field on a line of its own; no field holds a
+    # line break.  A line that doesn't match stays as it is.
+    fields = F.regexp_replace(v, f"(?s){ACCESS_LOG_PATTERN}.*", "\n".join(f"${i}" for i in range(1, 13)))
+    parts = F.when(fields != v, F.split(fields, "\n"))
+    part = lambda i: F.get("__parts", F.lit(i - 1))
     # Read with its offset, a date gives an instant whatever the session's
     # zone; a date that doesn't exist gives NULL.
-    written = F.when(matches, F.try_to_timestamp(F.concat(part(4), F.lit(" "), part(5), part(6), part(7)),
-                                                 F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
-    size = F.when(matches, F.when(part(12) == "-", F.lit("0")).otherwise(part(12))).try_cast("bigint")
-    valid = written.isNotNull() & size.isNotNull()
+    written = F.try_to_timestamp(F.concat(part(4), F.lit(" "), part(5), part(6), part(7)), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    size = F.when(part(12) == "-", F.lit("0")).otherwise(part(12)).try_cast("bigint")
+    read = lines.select(v.alias("line"), parts.alias("__parts")) \
+        .select("line", "__parts", written.alias("__written"), size.alias("__size"))
+    valid = F.col("__written").isNotNull() & F.col("__size").isNotNull()
 
     def g(i: int) -> Column:
         return F.when(valid, part(i))
 
-    return lines.select(
-        v.alias("line"),
+    return read.select(
+        "line",
         valid.alias("is_valid"),
         g(1).alias("host"), g(2).alias("client_identd"), g(3).alias("user_id"),
-        F.when(valid, from_epoch_s(F.unix_seconds(written))).alias("ts"),
+        F.when(valid, from_epoch_s(F.unix_seconds("__written"))).alias("ts"),
         g(8).alias("method"), g(9).alias("endpoint"),
         F.when(valid & (g(10) != ""), g(10)).alias("protocol"),
         g(11).cast("int").alias("response_code"),
-        F.when(valid, size).alias("content_size"),
+        F.when(valid, F.col("__size")).alias("content_size"),
     )
 
 
