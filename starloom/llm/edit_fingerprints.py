@@ -10,10 +10,14 @@ runs the texts have in common and in the same order.
 The random orders are rotations of one hash order (order b starts at b / ORDERS
 of the hash range and wraps around), so one sort of a text's runs serves all.
 
+A word of more than ``LONG_WORD`` characters goes on character by character, so
+texts without spaces, such as Chinese prose or packed code, have many runs too.
+
 Everything stays in arrays of 64-bit numbers within the document's row: no
 shuffle, no Python.  Defined results for odd input: null is read as empty; a
 text without words has the fingerprint of the empty text; a text of fewer than
-``K`` words is one run; equal texts have equal fingerprints.
+``K`` words is one run; runs after the 16.7 millionth share one place; equal
+texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from pyspark.sql import functions as F
 
 K = 3
 ORDERS = 64
+LONG_WORD = 32
 #: The low bits of a number hold a run's position in its text, the rest a hash.
 PLACE_BITS = 24
 PLACE = (1 << PLACE_BITS) - 1
@@ -83,14 +88,22 @@ def _signature(runs: Column) -> Column:
     return _let(F.sort_array(F.concat(runs, starts)), pairs)
 
 
+def _words(text: Column) -> Column:
+    # Characters that Java stores as two halves, such as emoji, look twice as
+    # long backwards and must not be cut in the middle.
+    each = rf"\s+|(?<=\S{{{LONG_WORD},{2 * LONG_WORD}}})(?![\uDC00-\uDFFF])"
+    parts = F.when(text.rlike(rf"\S{{{LONG_WORD + 1}}}"), F.split(text, each)).otherwise(F.split(text, r"\s+"))
+    return F.filter(parts, lambda w: w != "")
+
+
 def fingerprint(text: Column) -> Column:
     """``ORDERS`` hashes of eight hex digits each."""
-    words = F.filter(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: w != "")
+    words = _words(F.coalesce(text, F.lit("")))
 
     def runs(w: Column) -> Column:
         last = F.greatest(F.size(w) - K, F.lit(0))
         return F.transform(F.sequence(F.lit(0), last), lambda i: _packed(
-            F.xxhash64(*[F.get(w, i + j) for j in range(K)]), i + 1))
+            F.xxhash64(*[F.get(w, i + j) for j in range(K)]), F.least(i + 1, F.lit(PLACE))))
 
     return _let(words, lambda w: _let(F.sort_array(runs(w)), lambda r: _let(_numbered(r), _signature)))
 
