@@ -42,6 +42,13 @@ def test_matches_sql(spark, request, which, run, sql):
     assert_same(run(spark, source), sql, source)
 
 
+def test_pages_are_reduced_before_they_are_compared(spark, sf001):
+    plan = P.run_pages_only_anonymous(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    joins = [line for line in plan.toString().split("\n") if "Join" in line or "Aggregate" in line]
+    # The visited pages lie below the join, one row each.
+    assert "Join" in " ".join(joins[:-1]) and "Aggregate" in joins[-1]
+
+
 def test_catalog_normalize_round_trip(spark, sf01):
     from starloom.plans.normalize import ARTIST_COLUMNS, normalize_catalog
     from starloom.session import new_run_dir
