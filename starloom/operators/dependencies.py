@@ -42,18 +42,32 @@ def count_values(rows: DataFrame, sets: Iterable[frozenset[str]]) -> dict[frozen
     return counts
 
 
+def _implied_count(columns: frozenset[str], rows: int, counts: dict[frozenset[str], int], found: list[Dependency]) -> int | None:
+    """The number of value combinations of ``columns`` where it follows from
+    what is known: a column that others determine adds none, and columns that
+    tell all rows apart still do so with one more."""
+    smaller = {c: counts[columns - {c}] for c in columns if columns - {c} in counts}
+    if rows in smaller.values():
+        return rows
+    return next((smaller[d.dependent] for d in found if d.dependent in smaller and d.determinant <= columns - {d.dependent}), None)
+
+
 def find_dependencies(rows: DataFrame) -> list[Dependency]:
     """All minimal dependencies between the columns of ``rows``."""
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.distinct().checkpoint()
     columns, found = rows.columns, []
-    counts = {frozenset(): min(1, rows.count())}
+    total = rows.count()
+    counts = {frozenset(): min(1, total)}
     level = [frozenset()]
     while level:
         open_pairs = [(s, c) for s in level for c in columns
                       if c not in s and not any(d.dependent == c and d.determinant <= s for d in found)]
         larger = {s | {c} for s, c in open_pairs}
-        counts.update(count_values(rows, larger))
+        # Each count shuffles all rows, so only those that don't follow are made.
+        implied = {s: _implied_count(s, total, counts, found) for s in larger}
+        counts.update((s, n) for s, n in implied.items() if n is not None)
+        counts.update(count_values(rows, [s for s, n in implied.items() if n is None]))
         found += [Dependency(s, c, counts[s]) for s, c in open_pairs if counts[s] == counts[s | {c}]]
         level = [s for s in larger if all(counts.get(s - {c}, counts[s]) < counts[s] for c in s)]
     return found

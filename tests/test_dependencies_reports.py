@@ -8,8 +8,9 @@ import statistics
 import pytest
 from pyspark.sql import types as T
 
+from starloom.operators import dependencies
 from starloom.operators.clean import exact_median, impute_median
-from starloom.operators.dependencies import find_dependencies
+from starloom.operators.dependencies import count_values, find_dependencies
 from starloom.plans import normalize
 from starloom.plans import plays as P
 from starloom.session import new_run_dir
@@ -38,6 +39,16 @@ def test_dependencies_equal_trying_every_set(spark):
         assert {tuple(d) for d in find_dependencies(frame)} == all_dependencies(rows, frame.columns)
 
 
+def test_counts_that_follow_are_not_made(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(dependencies, "count_values", lambda rows, sets: asked.extend(sets) or count_values(rows, sets))
+    # a tells the rows apart and b determines c, so no set with one of these and more columns needs counting.
+    rows = [(n, n % 6, n % 6 // 2, n % 5) for n in range(30)]
+    frame = spark.createDataFrame(rows, "a int, b int, c int, d int")
+    assert {tuple(d) for d in find_dependencies(frame)} == all_dependencies(rows, frame.columns)
+    assert sorted("".join(sorted(s)) for s in asked) == ["a", "b", "bc", "bd", "c", "cd", "d"]
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_catalog_splits_along_dependencies_and_joins_back(spark, request, which):
     catalog = P.load_catalog(spark, request.getfixturevalue(which))
