@@ -2,8 +2,9 @@
 
 Adverts and upgrades of one user are matched by the time they happened,
 whichever arrives first.  Spark keeps what can still match as state: one entry
-per user and stretch of time as long as the matching window, so a very active
-user is spread over many entries, and an entry goes once no event can reach it.
+per share of the users and stretch of time as long as the matching window.  So
+the number of entries follows the days and not the users, a very active user is
+spread over many entries, and an entry goes once no event can reach it.
 
 Each batch appends how many adverts and conversions it adds per day.  Spark's
 file sink commits a batch's rows exactly once, so the sums are right after a
@@ -15,7 +16,7 @@ number as ``numRowsDroppedByWatermark``.
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from datetime import date, timedelta
 
@@ -31,32 +32,39 @@ from starloom.streaming.plays import DEFAULT_LATENESS, _start, distinct_events,
 ADVERT_PAGE = "Roll Advert"
 UPGRADE_PAGE = "Submit Upgrade"
 ADDED_SCHEMA = "advert_date date, adverts bigint, converted bigint"
-#: Times in milliseconds: adverts without an upgrade so far, and upgrades.
-STATE_SCHEMA = "waiting array<bigint>, upgrades array<bigint>"
+#: Users and times in milliseconds of adverts without an upgrade so far, and of upgrades.
+STATE_SCHEMA = "waiting_users array<string>, waiting array<bigint>, upgrade_users array<string>, upgrades array<bigint>"
+#: Users are dealt into this many shares; a checkpoint keeps the number that it began with.
+USER_SHARES = 64
 DAY_MS = 86_400_000
 
 
 def _matcher(width: int):
-    """The step that matches one user's events of one stretch."""
+    """The step that matches the events of one share of the users in one stretch."""
 
     def match(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        waiting, upgrades = ([list(times) for times in state.get] if state.exists else ([], []))
-        arrived: list[int] = []
+        stored = state.get if state.exists else ([], [], [], [])
+        waiting, upgrades = list(zip(*stored[:2])), set(zip(*stored[2:]))
+        arrived: list[tuple[str, int]] = []
         for batch in batches:
-            arrived += batch.loc[~batch["upgrade"], "ts"].tolist()
-            upgrades += batch.loc[batch["upgrade"], "ts"].tolist()
-        upgrades = sorted(set(upgrades))
-
-        def converts(advert: int) -> bool:
-            following = bisect_right(upgrades, advert)
-            return following < len(upgrades) and upgrades[following] <= advert + width
-
-        day = lambda ts: ts // DAY_MS
-        adverts, converted = Counter(map(day, arrived)), Counter(day(t) for t in waiting + arrived if converts(t))
-        state.update(([t for t in waiting + arrived if not converts(t)], upgrades))
+            for user, ts, upgrade in zip(batch["userId"].tolist(), batch["ts"].tolist(), batch["upgrade"].tolist()):
+                upgrades.add((user, ts)) if upgrade else arrived.append((user, ts))
+        times = defaultdict(list)
+        for user, ts in sorted(upgrades):
+            times[user].append(ts)
+
+        def converts(advert: tuple[str, int]) -> bool:
+            user, ts = advert
+            following = bisect_right(times.get(user, []), ts)
+            return following < len(times.get(user, [])) and times[user][following] <= ts + width
+
+        day = lambda event: event[1] // DAY_MS
+        adverts, converted = Counter(map(day, arrived)), Counter(day(a) for a in waiting + arrived if converts(a))
+        left = [a for a in waiting + arrived if not converts(a)]
+        state.update(tuple([event[i] for event in events] for events in (left, upgrades) for i in (0, 1)))
         # The last upgrade that can match comes one window after the stretch.
         state.setTimeoutTimestamp(max((int(key[1]) + 2) * width, state.getCurrentWatermarkMs() + 1))
         days = sorted(adverts | converted)
@@ -80,8 +88,9 @@ def start_advert_stream(spark: SparkSession, inbox: str, target: str, checkpoint
     stretches = F.when(upgrade, F.sequence(stretch(F.col("ts") - width), stretch(F.col("ts") - 1))) \
         .otherwise(F.array(stretch(F.col("ts"))))
     events = distinct_events(log.where(P.logged_in(log)), lateness) \
-        .select("userId", F.explode(stretches).alias("stretch"), "ts", upgrade.alias("upgrade"), "event_time")
-    added = events.groupBy("userId", "stretch").applyInPandasWithState(
+        .select(F.pmod(F.xxhash64("userId"), F.lit(USER_SHARES)).alias("share"), F.explode(stretches).alias("stretch"),
+                "userId", "ts", upgrade.alias("upgrade"), "event_time")
+    added = events.groupBy("share", "stretch").applyInPandasWithState(
         _matcher(width), ADDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     return _start(added.writeStream.format("parquet").outputMode("append").option("path", target),
                   checkpoint, available_now, processing_time)

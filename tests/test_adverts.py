@@ -48,3 +48,17 @@ def test_equals_comparing_all_events(spark):
             adverts[day] += 1
             converted[day] += any(u == r[17] and 0 < ts - r[15] <= 24 * HOUR for u, ts in upgrades)
     assert _stream(spark, [rows[:50], rows[40:100], rows[100:]]) == {d: (n, converted[d]) for d, n in adverts.items()}
+
+
+def test_stored_entries_follow_the_days_and_not_the_users(spark):
+    # Made-up events of 1,000 users on one day; every second one upgrades an hour later.
+    rows = [_event(str(u), START + HOUR, A.ADVERT_PAGE) for u in range(1000)]
+    rows += [_event(str(u), START + 2 * HOUR, A.UPGRADE_PAGE) for u in range(0, 1000, 2)]
+    root = new_run_dir(spark, "adverts_test")
+    spark.createDataFrame(rows, PLAY_LOG_SCHEMA).write.parquet(f"{root}/inbox/{uuid.uuid4().hex}")
+    query = A.start_advert_stream(spark, f"{root}/inbox/*", f"{root}/out", f"{root}/checkpoint")
+    query.awaitTermination()
+    entries = [o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"] if "PandasWithState" in o["operatorName"]]
+    # Upgrades are also kept for adverts of the day before.
+    assert 0 < max(entries) <= 2 * A.USER_SHARES
+    assert [tuple(r)[1:] for r in A.read_advert_conversions(spark, f"{root}/out").collect()] == [(1000, 500)]
