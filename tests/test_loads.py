@@ -1,6 +1,7 @@
 """Loads of the play star: lake, warehouse, incremental, backfill, keyed tables."""
 
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from starloom.plans import loads as L
@@ -33,6 +34,14 @@ def test_lake_build(spark, sf01):
     assert_same(out.drop("songplay_id"), L.LAKE_SONGPLAYS_SQL, sf01)
 
 
+def test_lake_build_opens_only_the_table_it_returns(spark, sf001, monkeypatch):
+    opened, parquet = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, *paths, **options: opened.extend(paths) or parquet(self, *paths, **options))
+    L.run_play_lake_build(spark, sf001)
+    # songs has a folder per artist and year, which opening it would list.
+    assert [path.rsplit("/", 1)[1] for path in opened if "/play_lake/" in path] == ["songplays"]
+
+
 def test_warehouse_rerun_adds_nothing(spark, sf001):
     target = new_run_dir(spark, "test_warehouse")
     log, catalog = P.load_log(spark, sf001), P.load_catalog(spark, sf001)
