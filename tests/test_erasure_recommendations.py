@@ -74,3 +74,24 @@ def test_recommendations_follow_taste(spark):
     assert len(found) == 300 and not {(r.user_id, r.song) for r in found} & heard
     assert sum(r.song[0] == "ab"[int(r.user_id) % 2] for r in found) >= 285
     assert R.recommend_songs(log.limit(0)).isEmpty()
+
+
+def test_plays_count_each_event_once(spark):
+    # Made-up plays: a file delivered twice, and two events whose names differ only in which one is missing.
+    first, last = list(_event("1", START, "NextSong", 1, "S")), list(_event("1", START, "NextSong", 1, "S"))
+    first[2], first[5], last[2], last[5] = "N", None, None, "N"
+    rows = [tuple(first), tuple(last), _event("1", START, "NextSong", 1, "S"), _event("1", START, "NextSong", 1, "S", day=1),
+            _event(None, START, "NextSong", 1, "S"), _event("1", START, "Home", 1), _event("1", START + 1, "NextSong", 2, "S")]
+    log = spark.createDataFrame(rows, PLAY_LOG_SCHEMA)
+    found = {(r.userId, r.sessionId): r.plays for r in R.session_plays(log).collect()}
+    assert found == {("1", 1): 3, (None, 1): 1, ("1", 2): 1}
+    assert sum(found.values()) == P.plays(log).count()
+
+
+def test_songs_to_choose_from_travel_as_numbers(spark):
+    # Names of any length must not follow every pair of a listener and a song.
+    heard = spark.createDataFrame([(1, 1, 5), (1, 2, 1), (2, 3, 1)], "user int, item int, plays long")
+    together = spark.createDataFrame([(1, 2), (1, 4), (3, 4)], "a int, b int")
+    found = R.songs_to_choose_from(heard, together, popular=1)
+    assert found.dtypes == [("user", "int"), ("item", "int")]
+    assert sorted(map(tuple, found.collect())) == [(1, 4), (2, 1), (2, 4)]
