@@ -8,8 +8,10 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +72,24 @@ def test_repeated_passages(spark, odd_docs, crowd):
     assert repeated_passages.repeat_report(odd_docs.where("false")).count() == 0
 
 
+def test_memory_of_repeated_passages():
+    """Batches of many rows are worked on in parts."""
+    rng = random.Random(3)
+    texts = [rng.randbytes(560).replace(b"\xff", b" ") for _ in range(8000)]
+    numbers = pa.array(range(len(texts)), pa.int64())
+    rows_of_segments = pa.record_batch([numbers, numbers, pa.array([161] * len(texts), pa.int32()), pa.array(texts)],
+                                       ["key", "content", "count", "bytes"])
+    spans = pa.array([[{"from": i, "to": i + 400} for i in range(0, 160, 8)]] * len(texts))
+    rows_of_texts = pa.record_batch([numbers, pa.array(texts), spans], ["doc_id", "text", "spans"])
+    for work, batch, most in ((repeated_passages._sorted_segments(400), rows_of_segments, 150), (repeated_passages._remove, rows_of_texts, 20)):
+        tracemalloc.start()
+        for _ in work(iter([batch])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < most << 20
+
+
 def test_secrets(spark, odd_docs):
     texts = ["Password = 'abcdefghijkl' token:short", "AKIA" + "A1" * 8, "x" + "0f" * 10, "password: secret: abcdefghijklmno", None]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
